@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,11 +15,22 @@ from pyspark.sql import functions as F
 
 @dataclass
 class FitResult:
-    """Scored rows, the fitted model and the metrics reported while fitting."""
+    """Scored rows, the fitted model and its evaluation.
+
+    ``evaluate`` runs only when ``metrics`` is first read, so a job that just needs
+    the scored rows never pays for the report.
+    """
 
     predictions: DataFrame
     model: object = None
-    metrics: dict = field(default_factory=dict)
+    evaluate: Callable[[], dict] | None = None
+    _metrics: dict | None = field(default=None, repr=False)
+
+    @property
+    def metrics(self) -> dict:
+        if self._metrics is None:
+            self._metrics = self.evaluate() if self.evaluate else {}
+        return self._metrics
 
 
 def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
