@@ -16,7 +16,7 @@ DAY_DMY_PATTERN = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$"
 
 def strip_ws(col: Column) -> Column:
     """Remove surrounding white space of any kind (``trim`` only removes blanks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, r"^\s+|\s+\z", "")
 
 
 def date_ordinal(date: Column) -> Column:
