@@ -196,3 +196,16 @@ SELECT station, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS
        max(snowfall) AS max_snowfall, count(DISTINCT obs_date) AS days_reported
 FROM weather_daily WHERE snowfall IS NOT NULL GROUP BY ALL
 """
+
+
+def write_clean_readings(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the cleaned readings partitioned by year and station, replacing earlier output.
+
+    Reading back uses the written schema, so partition values are not re-inferred and
+    station ids keep their leading zeros.
+    """
+    from kestrel.sources.files import write_partitioned
+
+    clean = weather_sentinel_clean(spark, root)
+    write_partitioned(clean, out, ["year", "station"], fmt="parquet")
+    return spark.read.schema(clean.schema).parquet(out).select(*WEATHER_COLUMNS)
