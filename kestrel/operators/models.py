@@ -33,6 +33,15 @@ class FitResult:
         return self._metrics
 
 
+def fit_cached(estimator, train: DataFrame):
+    """Fit on a training frame kept in memory (spilling to disk) only for the fit's passes."""
+    train = train.persist()
+    try:
+        return estimator.fit(train)
+    finally:
+        train.unpersist()
+
+
 def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="error").transform(df)
 
@@ -43,7 +52,7 @@ def array_features(df: DataFrame, col: str, out: str = "features") -> DataFrame:
 
 def fit_linear(train: DataFrame, label: str, reg: float = 0.0, features: str = "features", **kw) -> object:
     lr = LinearRegression(featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=0.0, fitIntercept=True, **kw)
-    return lr.fit(train)
+    return fit_cached(lr, train)
 
 
 def linear_expression(coefficients, intercept: float, cols: list[Column]) -> Column:

@@ -77,3 +77,18 @@ def test_situation_model_bands(spark, sf001):
     for r in rows:
         counts[r.situation_code] = counts.get(r.situation_code, 0) + 1
     assert fit.metrics["accuracy"] > max(counts.values()) / len(rows)
+
+
+def test_positions_and_blocks_on_one_hot_series(spark):
+    from kestrel.operators.windows import blocked_preceding_values, ranked_positions
+
+    # made-up series: one hot key holding most rows, with ties in the order column
+    rows = [("hot", i // 3, i) for i in range(3000)] + [("cold", i, i) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    pos = ranked_positions(df, ["k"], [F.col("t"), F.col("v")], partitions=7)
+    got = {(r.k, r.v): r.position for r in pos.collect()}
+    assert got == {(k, v): (v + 1) for k, _, v in rows}
+    hist = blocked_preceding_values(pos, ["k"], "position", "v", 5, block=64).collect()
+    for r in hist:
+        want = None if r.position <= 5 else list(range(r.v - 5, r.v))
+        assert r.history == want
