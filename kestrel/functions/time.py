@@ -70,3 +70,8 @@ def calendar_fields(ts: Column) -> dict[str, Column]:
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Zone-free UTC time of whole epoch seconds, independent of the session time zone."""
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def to_event_time(text: Column, fmt: str = "dd-MM-yyyy HH:mm") -> Column:
+    """Zone-free timestamp parsed from text in ``fmt``; unparsable text gives NULL."""
+    return F.to_timestamp_ntz(F.date_format(F.try_to_timestamp(strip_ws(text), F.lit(fmt)), "yyyy-MM-dd HH:mm:ss"))

@@ -103,3 +103,16 @@ def stream_preview(spark: SparkSession, root: str) -> DataFrame:
     """Replay the posts table through the preview stream; the ten top words of every batch."""
     out = _catch_up(spark, root, "stream-preview", start_preview)
     return read_batches(spark, out, PREVIEW_SCHEMA)
+
+
+def line_stream(spark: SparkSession, fmt: str = "text", **options) -> DataFrame:
+    """Unbounded text lines (column ``value``) from a streaming source such as ``text`` files or ``socket``."""
+    reader = spark.readStream.format(fmt)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def lines_as_posts(lines: DataFrame) -> DataFrame:
+    """Treat each incoming line as a post body keyed by a hash of its text, for the word-count stream."""
+    return lines.select(F.xxhash64("value").alias("post_id"), F.col("value").alias("body"))

@@ -49,3 +49,23 @@ def test_preview_keeps_ten_per_batch(spark, sf001):
     for batch in by_batch.values():
         assert len(batch) <= 10
         assert [r.rank for r in sorted(batch, key=lambda r: r.rank)] == list(range(1, len(batch) + 1))
+
+
+def test_text_line_stream(spark, tmp_path):
+    # made-up text lines for the test
+    landing = tmp_path / "lines"
+    landing.mkdir()
+    (landing / "a.txt").write_text("to be or\nnot to be\n")
+    src = W.lines_as_posts(W.line_stream(spark, "text", path=str(landing), maxFilesPerTrigger=1))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    W.start_word_count(src, out, ckpt, available_now=True).awaitTermination()
+    got = {r.word: r["count"] for r in W.read_batches(spark, out, W.COUNT_SCHEMA).collect()}
+    assert got == {"to": 2, "be": 2, "or": 1, "not": 1}
+
+
+def test_event_time_parsing(spark):
+    from kestrel.functions.time import to_event_time
+
+    df = spark.createDataFrame([("25-08-2012 14:30",), ("bad",), (None,)], "s string")
+    got = [r.t for r in df.select(to_event_time(F.col("s")).cast("string").alias("t")).collect()]
+    assert got == ["2012-08-25 14:30:00", None, None]
