@@ -25,31 +25,35 @@ SEED = 42
 LINE_COLUMNS = ["line_id", "invoice", "stock_code", "description", "quantity", "invoice_ts", "price", "customer", "country", "amount"]
 
 
-def retail_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All invoice lines, exact repeats once, with ``amount = quantity * price``."""
-    df = read_table(spark, root, "retail_lines").dropDuplicates()
+def retail_rows(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    """All invoice lines, exact repeats once, with ``amount = quantity * price``.
+
+    With ``cols`` only those columns and ``line_id`` are kept before removing repeats
+    (equal line ids are exact copies), so the scan and the shuffle stay narrow.
+    """
+    df = read_table(spark, root, "retail_lines")
+    df = df.select(*dict.fromkeys(["line_id", *cols, "quantity", "price"])).dropDuplicates() if cols else df.dropDuplicates()
     return df.withColumn("amount", F.col("quantity") * F.col("price"))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """Lines with a customer: customer as whole-number text, stock code trimmed, amount added."""
-    df = raw.dropDuplicates().filter(F.col("customer_id").isNotNull())
-    return df.select(
-        "line_id",
-        "invoice",
-        strip_ws(F.col("stock_code")).alias("stock_code"),
-        "description",
-        "quantity",
-        "invoice_ts",
-        "price",
-        F.col("customer_id").cast("long").cast("string").alias("customer"),
-        "country",
-        (F.col("quantity") * F.col("price")).alias("amount"),
-    )
+def clean_lines(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Lines with a customer: customer as whole-number text, stock code trimmed, amount added.
+
+    ``cols`` narrows the output (and the de-duplication) to the columns a job uses.
+    """
+    wanted = cols or LINE_COLUMNS
+    stored = [c for c in ["line_id", "invoice", "stock_code", "description", "quantity", "invoice_ts", "price", "country"] if c in wanted or c in ("line_id", "quantity", "price")]
+    df = raw.filter(F.col("customer_id").isNotNull()).select(*stored, "customer_id").dropDuplicates()
+    exprs = {
+        "stock_code": strip_ws(F.col("stock_code")).alias("stock_code"),
+        "customer": F.col("customer_id").cast("long").cast("string").alias("customer"),
+        "amount": (F.col("quantity") * F.col("price")).alias("amount"),
+    }
+    return df.select(*[exprs.get(c, F.col(c)) for c in wanted])
 
 
-def cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return clean_lines(read_table(spark, root, "retail_lines"))
+def cleaned(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    return clean_lines(read_table(spark, root, "retail_lines"), cols)
 
 
 def edges_of(lines: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def edges_of(lines: DataFrame) -> DataFrame:
 
 def retail_directed_edges(spark: SparkSession, root: str) -> DataFrame:
     """Customer -> product edges, ids prefixed by side so equal numbers never merge."""
-    return edges_of(cleaned(spark, root))
+    return edges_of(cleaned(spark, root, ["line_id", "customer", "stock_code", "amount"]))
 
 
 def retail_graph_vertices(spark: SparkSession, root: str) -> DataFrame:
@@ -95,12 +99,12 @@ def customer_spend_of(lines: DataFrame) -> DataFrame:
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
     """Total amount, lines and distinct invoices per customer (cancellations count negative)."""
-    return customer_spend_of(cleaned(spark, root))
+    return customer_spend_of(cleaned(spark, root, ["line_id", "customer", "invoice", "amount"]))
 
 
 def country_total(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Total amount and lines of one country; a country without lines gives 0 and 0."""
-    df = retail_rows(spark, root).filter(F.col("country") == country)
+    df = retail_rows(spark, root, ["country"]).filter(F.col("country") == country)
     return df.agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"), F.count(F.lit(1)).alias("n_lines")).select(
         F.lit(country).alias("country"), "total_amount", "n_lines"
     )
@@ -113,7 +117,7 @@ def customer_product_crosstab(spark: SparkSession, root: str, country: str = DEF
     (a parameter of bounded length), filled with 0; ``cube`` adds the margins.
     """
     codes = [p.strip() for p in products]
-    lines = cleaned(spark, root).filter((F.col("country") == country) & F.col("stock_code").isin(codes))
+    lines = cleaned(spark, root, ["line_id", "customer", "stock_code", "country", "amount"]).filter((F.col("country") == country) & F.col("stock_code").isin(codes))
     cells = lines.groupBy("customer", F.col("stock_code").alias("product")).agg(F.sum("amount").alias("amount"))
     customers = lines.select("customer").distinct()
     grid = customers.select("customer", F.explode(F.array(*[F.lit(c) for c in codes])).alias("product"))
@@ -170,7 +174,7 @@ def report_page(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY,
 
 def monthly_sales_total(spark: SparkSession, root: str) -> DataFrame:
     """Amount, lines and distinct invoices per calendar month (all lines, cancellations included)."""
-    df = retail_rows(spark, root)
+    df = retail_rows(spark, root, ["invoice", "invoice_ts"])
     return df.groupBy(F.year("invoice_ts").alias("year"), F.month("invoice_ts").alias("month")).agg(
         F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("n_lines"), F.count_distinct("invoice").alias("n_invoices")
     )

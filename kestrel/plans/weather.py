@@ -24,10 +24,22 @@ WIND_SENTINEL = 999.9
 WEATHER_COLUMNS = ["station", "obs_date", "year", "temp", "max_temp", "wdsp", "mxspd", "gust", "snowfall", "source_file", "loaded_at"]
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """Drop sentinel rows (NULLs stay), keep exact repeats once, add the calendar year."""
-    kept = distinct_rows(drop_sentinels(raw, ROW_SENTINELS))
-    return kept.withColumn("year", F.year("obs_date")).select(*WEATHER_COLUMNS)
+def clean_readings(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Drop sentinel rows (NULLs stay), keep exact repeats once, add the calendar year.
+
+    With ``cols`` only those columns (plus the (station, obs_date) key) are kept before
+    removing repeats: equal keys are exact copies, so this is the same de-duplication
+    on a narrower shuffle, and the scan reads only what the job needs.
+    """
+    kept = drop_sentinels(raw, ROW_SENTINELS)
+    if cols is None:
+        return distinct_rows(kept).withColumn("year", F.year("obs_date")).select(*WEATHER_COLUMNS)
+    keep = ["station", "obs_date"] + [c for c in cols if c not in ("station", "obs_date", "year")]
+    return distinct_rows(kept, *keep).withColumn("year", F.year("obs_date"))
+
+
+def readings(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
+    return clean_readings(read_table(spark, root, "weather_daily"), cols)
 
 
 def weather_sentinel_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +58,7 @@ def gust_missing_rate_of(clean: DataFrame) -> DataFrame:
 
 def gust_missing_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of each station-year's cleaned readings whose gust is the 999.9 sentinel."""
-    return gust_missing_rate_of(weather_sentinel_clean(spark, root))
+    return gust_missing_rate_of(readings(spark, root, ["gust"]))
 
 
 def monthly_temperature_stats_of(clean: DataFrame) -> DataFrame:
@@ -65,7 +77,7 @@ def monthly_temperature_stats_of(clean: DataFrame) -> DataFrame:
 
 def monthly_temperature_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean, lower median, sample deviation and mode of daily temperature per station-month."""
-    return monthly_temperature_stats_of(weather_sentinel_clean(spark, root))
+    return monthly_temperature_stats_of(readings(spark, root, ["temp"]))
 
 
 def monthly_temperature_median_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -73,7 +85,7 @@ def monthly_temperature_median_approx(spark: SparkSession, root: str, accuracy:
 
     The rank error is at most ``n / accuracy``; the count is exact.
     """
-    keyed = weather_sentinel_clean(spark, root).select("station", "year", F.month("obs_date").alias("month"), "temp")
+    keyed = readings(spark, root, ["temp"]).select("station", "year", F.month("obs_date").alias("month"), "temp")
     return (
         keyed.filter(F.col("temp").isNotNull())
         .groupBy("station", "year", "month")
@@ -91,7 +103,7 @@ def coldest_days_of(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def coldest_days(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per station, the ``k`` days with the lowest wind chill among cold (< 50 F), windy (> 3) days."""
-    return coldest_days_of(weather_sentinel_clean(spark, root), k)
+    return coldest_days_of(readings(spark, root, ["temp", "wdsp"]), k)
 
 
 def seasonal_max_trend_of(clean: DataFrame, months: tuple[int, ...] = (11, 12), first_day: int = 305, last_day: int = 365) -> DataFrame:
@@ -110,7 +122,7 @@ def seasonal_max_trend_of(clean: DataFrame, months: tuple[int, ...] = (11, 12),
 
 def seasonal_max_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per station, a straight line of daily maximum on day of year over Nov-Dec, read at days 305-365."""
-    return seasonal_max_trend_of(weather_sentinel_clean(spark, root))
+    return seasonal_max_trend_of(readings(spark, root, ["max_temp"]))
 
 
 def peak_snowfall_day(spark: SparkSession, root: str) -> DataFrame:
