@@ -73,5 +73,10 @@ def epoch_seconds_to_ntz(seconds: Column) -> Column:
 
 
 def to_event_time(text: Column, fmt: str = "dd-MM-yyyy HH:mm") -> Column:
-    """Zone-free timestamp parsed from text in ``fmt``; unparsable text gives NULL."""
-    return F.to_timestamp_ntz(F.date_format(F.try_to_timestamp(strip_ws(text), F.lit(fmt)), "yyyy-MM-dd HH:mm:ss"))
+    """Zone-free timestamp parsed from text in ``fmt``; unparsable text gives NULL.
+
+    The lenient parse only validates; the value is parsed straight into a zone-free
+    timestamp, so wall times in a daylight-saving gap of the session zone stay as written.
+    """
+    t = strip_ws(text)
+    return F.to_timestamp_ntz(F.when(F.try_to_timestamp(t, F.lit(fmt)).isNotNull(), t), F.lit(fmt))
