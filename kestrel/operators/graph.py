@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import checkpoint_dir
@@ -25,11 +25,13 @@ def degree_centrality(edges: DataFrame) -> DataFrame:
     return deg.withColumn("degree_centrality", (F.col("in_degree") + F.col("out_degree")) / denom)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 100, partitions: int | None = None) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 100, partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Unweighted PageRank summing to 1; the rank of dead ends is spread over all vertices.
 
     ``r(v) = (1 - d) / V + d * (sum over u->v of r(u) / out(u) + D / V)`` with D the rank
-    held by vertices without out-edges.  Edges are hash-partitioned by source once and
+    held by vertices without out-edges.  With ``weight`` a vertex splits its rank in
+    proportion to the weights of its out-edges instead of evenly (weights must be
+    positive).  Edges are hash-partitioned by source once and
     cached; each round shuffles only the rank table, which is checkpointed to the
     shared checkpoint folder so lineage and plans stay short.  Stops when the summed
     absolute change falls below ``tol`` or after ``max_iter`` rounds.
@@ -37,8 +39,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     spark = edges.sparkSession
     checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select("src", "dst").distinct().repartition(n_parts, "src").persist()
-    deg = degrees(e)
+    if weight:
+        e = edges.groupBy("src", "dst").agg(F.sum(weight).cast("double").alias("w"))
+    else:
+        e = edges.select("src", "dst").distinct().withColumn("w", F.lit(1.0))
+    # Each edge's share of its source's rank.
+    e = e.withColumn("w", F.col("w") / F.sum("w").over(Window.partitionBy("src")))
+    e = e.repartition(n_parts, "src").persist()
+    deg = degrees(e.select("src", "dst"))
     v = deg.count()
     if v == 0:
         e.unpersist()
@@ -47,8 +55,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     dangling = ranks.filter(F.col("out") == 0).agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / v
     for _ in range(max_iter):
-        shares = ranks.filter(F.col("out") > 0).select(F.col("vertex").alias("src"), (F.col("r") / F.col("out")).alias("share"))
-        msgs = e.join(shares, "src").groupBy(F.col("dst").alias("vertex")).agg(F.sum("share").alias("inflow"))
+        shares = ranks.filter(F.col("out") > 0).select(F.col("vertex").alias("src"), F.col("r").alias("rank"))
+        msgs = e.join(shares, "src").groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         new = ranks.join(msgs, "vertex", "left").select(
             "vertex",
             "out",

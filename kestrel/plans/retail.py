@@ -91,6 +91,24 @@ def customer_product_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return pagerank(retail_directed_edges(spark, root))
 
 
+def customer_product_pagerank_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of the purchase graph where a customer's rank flows to products by spend.
+
+    Edge weight = the pair's summed positive amount; pairs whose net spend is not
+    positive (fully cancelled) carry no rank.
+    """
+    lines = cleaned(spark, root, ["line_id", "customer", "stock_code", "amount"])
+    keyed = lines.select(F.concat(F.lit("C:"), "customer").alias("src"), F.concat(F.lit("P:"), "stock_code").alias("dst"), "amount")
+    pairs = keyed.groupBy("src", "dst").agg(F.sum("amount").alias("spend")).filter(F.col("spend") > 0)
+    return pagerank(pairs, weight="spend")
+
+
+def customer_product_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Amount and lines per (customer, product): the data behind per-customer product bar charts."""
+    lines = cleaned(spark, root, ["line_id", "customer", "stock_code", "amount"])
+    return lines.groupBy("customer", F.col("stock_code").alias("product")).agg(F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("n_lines"))
+
+
 def customer_spend_of(lines: DataFrame) -> DataFrame:
     return lines.groupBy("customer").agg(
         F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("n_lines"), F.count_distinct("invoice").alias("n_invoices")
@@ -267,3 +285,7 @@ SELECT CAST(year(invoice_ts) AS INTEGER) AS year, CAST(month(invoice_ts) AS INTE
        sum(quantity * price) AS total_amount, count(*) AS n_lines, count(DISTINCT invoice) AS n_invoices
 FROM (SELECT DISTINCT * FROM retail_lines) GROUP BY ALL
 """
+
+CUSTOMER_PRODUCT_SPEND_SQL = f"""
+SELECT customer, stock_code AS product, sum(amount) AS total_amount, count(*) AS n_lines FROM {_CLEAN_SQL} GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ and keep their leading zeros throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import wind_chill
@@ -106,6 +106,21 @@ def coldest_days(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return coldest_days_of(readings(spark, root, ["temp", "wdsp"]), k)
 
 
+def coldest_days_global(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` lowest wind-chill station-days over all stations (ties by date, then station).
+
+    A distributed top-k: each task keeps its own ``k`` best before the final merge.
+    """
+    clean = readings(spark, root, ["temp", "wdsp"])
+    eligible = clean.filter(
+        F.col("temp").isNotNull() & F.col("wdsp").isNotNull() & (F.col("temp") < 50) & (F.col("wdsp") > 3) & (F.col("wdsp") != F.lit(WIND_SENTINEL))
+    ).select("station", "obs_date", wind_chill(F.col("temp"), F.col("wdsp")).alias("wind_chill"))
+    top = eligible.orderBy("wind_chill", "obs_date", "station").limit(k)
+    # At most k rows remain; numbering them needs no partitioning.
+    w = Window.orderBy("wind_chill", "obs_date", "station")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "station", "obs_date", F.date_format("obs_date", "yyyy-MM-dd").alias("day_text"), "wind_chill")
+
+
 def seasonal_max_trend_of(clean: DataFrame, months: tuple[int, ...] = (11, 12), first_day: int = 305, last_day: int = 365) -> DataFrame:
     train = clean.filter(F.month("obs_date").isin(*months) & F.col("max_temp").isNotNull()).select(
         "station", "max_temp", F.dayofyear("obs_date").alias("day_of_year")
@@ -221,3 +236,14 @@ def write_clean_readings(spark: SparkSession, root: str, out: str) -> DataFrame:
     clean = weather_sentinel_clean(spark, root)
     write_partitioned(clean, out, ["year", "station"], fmt="parquet")
     return spark.read.schema(clean.schema).parquet(out).select(*WEATHER_COLUMNS)
+
+COLDEST_DAYS_GLOBAL_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+chill AS (
+  SELECT station, obs_date,
+         round(35.74 + 0.6215 * temp - 35.75 * pow(wdsp, 0.16) + 0.4275 * temp * pow(wdsp, 0.16), 2) AS wind_chill
+  FROM clean WHERE temp < 50 AND wdsp > 3 AND wdsp <> 999.9),
+ranked AS (SELECT *, row_number() OVER (ORDER BY wind_chill, obs_date, station) AS rank FROM chill)
+SELECT CAST(rank AS INTEGER) AS rank, station, obs_date, strftime(obs_date, '%Y-%m-%d') AS day_text, wind_chill
+FROM ranked WHERE rank <= 10
+"""

@@ -75,3 +75,19 @@ def test_volume_model(spark, sf001):
     rows = fit.predictions.collect()
     assert all(math.isfinite(r.prediction) for r in rows)
     assert {r.split for r in rows} <= {"train", "test"}
+
+
+def test_weighted_pagerank_small(spark):
+    # made-up spend: C1 spends 3x more on P2 than on P1
+    edges = spark.createDataFrame([("C1", "P1", 100.0), ("C1", "P2", 300.0), ("C2", "P2", 50.0)], "src string, dst string, spend double")
+    ranks = {r.vertex: r.pagerank for r in pagerank(edges, weight="spend").collect()}
+    plain = {r.vertex: r.pagerank for r in pagerank(edges.select("src", "dst")).collect()}
+    assert sum(ranks.values()) == pytest.approx(1.0)
+    assert ranks["P2"] > plain["P2"] and ranks["P1"] < plain["P1"]
+    assert ranks["C1"] == pytest.approx(ranks["C2"])
+
+
+def test_customer_product_spend(spark, sf001):
+    assert_same_rows(R.customer_product_spend(spark, sf001), sf001, R.CUSTOMER_PRODUCT_SPEND_SQL)
+    w = R.customer_product_pagerank_weighted(spark, sf001)
+    assert sum(r.pagerank for r in w.collect()) == pytest.approx(1.0)

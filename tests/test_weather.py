@@ -55,3 +55,8 @@ def test_sentinels_are_null_safe(spark):
     ).withColumn("source_file", F.lit("2021/001.csv")).withColumn("loaded_at", F.lit(dt.datetime(2021, 2, 1)).cast("timestamp_ntz"))
     out = W.clean_readings(raw).collect()
     assert [(r.station, r.obs_date.day, r.year) for r in out] == [("001", 2, 2021)]
+
+
+def test_coldest_days_global(spark, sf001, data_root):
+    for root in (sf001, f"{data_root}/odd"):
+        assert_same_rows(W.coldest_days_global(spark, root), root, W.COLDEST_DAYS_GLOBAL_SQL)
