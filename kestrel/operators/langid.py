@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import broadcast_if_small, collect_small
+from kestrel.session import broadcast_if_small, checkpoint_dir, collect_small
 
 UNKNOWN = "unknown"
 
@@ -48,7 +48,11 @@ def train_profiles(labelled: DataFrame, text_col: str, lang_col: str) -> tuple[D
     vocab = counts.select("g").distinct().count()
     norm = {lang: math.log(totals[lang] + vocab) for lang in langs}
     weights = counts.groupBy("g").agg(*[F.sum(F.when(F.col("lang") == lang, F.log1p(F.col("c"))).otherwise(F.lit(0.0))).alias(f"w{i}") for i, lang in enumerate(langs)])
-    model = weights.select("g", F.array(*[F.col(f"w{i}") for i in range(len(langs))]).alias("w"))
+    # The model (one row per n-gram) is written to the shared checkpoint folder, so
+    # scoring never recomputes training and the cached counts can be released.
+    checkpoint_dir(labelled.sparkSession)
+    model = weights.select("g", F.array(*[F.col(f"w{i}") for i in range(len(langs))]).alias("w")).checkpoint(eager=True)
+    counts.unpersist()
     return model, langs, norm
 
 
