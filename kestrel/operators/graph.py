@@ -33,7 +33,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     proportion to the weights of its out-edges instead of evenly (weights must be
     positive).  Edges are hash-partitioned by source once and
     cached; each round shuffles only the rank table, which is checkpointed to the
-    shared checkpoint folder so lineage and plans stay short.  Stops when the summed
+    shared checkpoint folder every round: a round reads the previous ranks twice, so
+    without the cut the plan would double in size each round.  Stops when the summed
     absolute change falls below ``tol`` or after ``max_iter`` rounds.
     """
     spark = edges.sparkSession
