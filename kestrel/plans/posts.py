@@ -272,7 +272,7 @@ def fit_svm_report(spark: SparkSession, root: str, c: float = 1.0, seed: int = S
     stages = [
         RegexTokenizer(inputCol="text", outputCol="terms", pattern=TERM_PATTERN, gaps=False, toLowercase=False, minTokenLength=2),
         CountVectorizer(inputCol="terms", outputCol="features", maxDF=0.5),
-        LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n_train, 1)), standardization=False, maxIter=200),
+        LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n_train, 1)), standardization=False),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(posts).select(
