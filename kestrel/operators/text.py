@@ -37,7 +37,7 @@ def bigram_model_of(counts: DataFrame) -> DataFrame:
     bi = counts.filter(F.col("n") == 2).select(
         F.substring_index("gram", " ", 1).alias("w1"), F.substring_index("gram", " ", -1).alias("w2"), F.col("count").alias("bigram_count")
     )
-    return bi.join(uni, "w1").select("w1", "w2", "bigram_count", "unigram_count", (F.col("bigram_count") / F.col("unigram_count")).alias("probability"))
+    return bi.join(broadcast_if_small(uni), "w1").select("w1", "w2", "bigram_count", "unigram_count", (F.col("bigram_count") / F.col("unigram_count")).alias("probability"))
 
 
 # ---------------------------------------------------------------------------

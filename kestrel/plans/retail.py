@@ -16,6 +16,7 @@ from kestrel.functions.time import strip_ws
 from kestrel.operators.graph import degree_centrality, pagerank
 from kestrel.operators.metrics import regression_error, scalar_metrics
 from kestrel.operators.models import FitResult, assemble
+from kestrel.session import broadcast_if_small
 from kestrel.sources.files import write_csv, write_xml
 from kestrel.sources.tables import read_table
 
@@ -156,7 +157,7 @@ def transaction_report_of(lines: DataFrame) -> DataFrame:
     measures = cent.join(ranks, "vertex").filter(F.col("vertex").startswith("C:")).select(
         F.substring("vertex", 3, 1 << 20).alias("customer"), "degree_centrality", "pagerank"
     )
-    return lines.join(measures, "customer", "left").select(*[c for c in LINE_COLUMNS], "degree_centrality", "pagerank")
+    return lines.join(broadcast_if_small(measures), "customer", "left").select(*[c for c in LINE_COLUMNS], "degree_centrality", "pagerank")
 
 
 def retail_transaction_report(spark: SparkSession, root: str) -> DataFrame:
