@@ -49,7 +49,7 @@ def test_clock_parsing_edges(spark):
 def test_sequence_model_and_forecast(spark, sf001):
     fit = T.fit_sequence_model(spark, sf001)
     assert fit.metrics["mse"] < fit.metrics["baseline_mse"]
-    fc = T.forecast_from(fit.model, T.ordered_series(spark, sf001)).collect()
+    fc = T.forecast_from(fit.model, T.ordered_series(spark, sf001), T.site_ranges(T.traffic_rows(spark, sf001))).collect()
     sites = T.ordered_series(spark, sf001).groupBy("site").count().filter("count > 50").count()
     assert len(fc) == 50 * sites
     assert all(math.isfinite(r.forecast_total) for r in fc)
