@@ -36,6 +36,7 @@ def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
 def test_whitespace_split_edges(spark):
     from kestrel.functions.text import whitespace_split
 
+    # made-up bodies for the test
     rows = [("A  b",), ("",), ("  \t ",), (" x\ty\n",), (None,)]
     got = [r.t for r in spark.createDataFrame(rows, "s string").select(whitespace_split(F.col("s")).alias("t")).collect()]
     assert got == [["a", "", "b"], [""], [], ["", "x", "y"], None]

@@ -34,6 +34,7 @@ def test_pagerank_reaches_fixed_point(spark, sf001):
 
 
 def _transactions(spark):
+    # made-up transactions for the test
     rows = [(1, "C1", "P1", 100.0, "NY"), (2, "C2", "P2", 200.0, "CA"), (3, "C3", "P3", 150.0, "TX"), (4, "C1", "P2", 300.0, "NY"), (5, "C2", "P3", 120.0, "CA")]
     return spark.createDataFrame(rows, "id int, customer string, product string, amount double, location string")
 

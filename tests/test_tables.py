@@ -59,6 +59,7 @@ def test_filled_grid_has_zeros(spark):
 
 
 def test_rating_layouts_and_quarantine(spark, tmp_path):
+    # made-up rating lines, some deliberately broken, for the test
     rows = [
         ("a.csv", 1, "userId,movieId,rating,timestamp"),
         ("a.csv", 2, "1,10,4.0,100 \r"),

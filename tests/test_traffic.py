@@ -30,6 +30,7 @@ def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
 
 
 def test_clock_parsing_edges(spark):
+    # made-up day and clock texts, some deliberately invalid, for the test
     rows = [
         ("01-10-2023", "12:00:00 AM", "2023-10-01 00:00:00"),
         ("01-10-2023", "12:15:00 PM", "2023-10-01 12:15:00"),

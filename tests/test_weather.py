@@ -44,6 +44,7 @@ def test_median_approx_rank_law(spark, sf001):
 
 
 def test_sentinels_are_null_safe(spark):
+    # made-up readings for the test
     rows = [
         ("001", dt.date(2021, 1, 1), 20.0, 9999.9, 5.0, 10.0, 999.9, 0),
         ("001", dt.date(2021, 1, 2), 20.0, None, 5.0, None, 999.9, 0),
