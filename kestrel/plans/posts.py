@@ -30,7 +30,7 @@ from kestrel.operators.cleaning import recode
 from kestrel.operators.lexicon import term_map, terms
 from kestrel.operators.metrics import accuracy, classification_report, confusion_counts, roc_auc, scalar_metrics
 from kestrel.operators.models import FitResult
-from kestrel.session import broadcast_if_small, collect_small
+from kestrel.session import collect_small
 from kestrel.sources.tables import read_table
 
 SEED = 42
@@ -115,8 +115,8 @@ def term_counts(spark: SparkSession, root: str, max_df: float = 0.5) -> DataFram
     pairs = docs.select("post_id", F.explode(F.regexp_extract_all("cleaned", F.lit(TERM_PATTERN), 0)).alias("term"))
     counts = pairs.groupBy("post_id", "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") <= F.lit(max_df * n_docs))
-    # One row per term: broadcast when the vocabulary is small, so a frequent term never lands in one task.
-    return counts.join(broadcast_if_small(df), "term").select("post_id", "term", "count", "df")
+    # A frequent term is a skewed join key; adaptive execution splits its partition.
+    return counts.join(df, "term").select("post_id", "term", "count", "df")
 
 
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +126,7 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     pairs = kept.select("post_id", F.explode("kept").alias("term")).filter(F.col("term") != "")
     tf = pairs.groupBy("post_id", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    out = tf.join(broadcast_if_small(df), "term").withColumn("idf", F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0)))
+    out = tf.join(df, "term").withColumn("idf", F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0)))
     return out.select("post_id", "term", "tf", "df", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
