@@ -254,8 +254,11 @@ def emotions_ranked(spark: SparkSession, root: str) -> DataFrame:
         )
         for name, rank, ts in emos
     ]
-    ordered = F.array_sort(F.filter(F.array(*cells), lambda c: c["k"] < 0)) if cells else F.array()
-    ranked = F.transform(ordered, lambda c: F.struct(c["emotion"].alias("emotion"), (-c["k"]).cast("int").alias("hits")))
+    if cells:
+        ordered = F.array_sort(F.filter(F.array(*cells), lambda c: c["k"] < 0))
+        ranked = F.transform(ordered, lambda c: F.struct(c["emotion"].alias("emotion"), (-c["k"]).cast("int").alias("hits")))
+    else:
+        ranked = F.array().cast("array<struct<emotion:string,hits:int>>")
     df = df.select("item_id", ranked.alias("ranked"))
     return df.withColumn(
         "summary", F.when(F.size("ranked") > 0, F.array_join(F.transform("ranked", lambda c: c["emotion"]), ", ")).otherwise(F.lit(NO_EMOTION))
