@@ -80,6 +80,21 @@ def monthly_temperature_stats(spark: SparkSession, root: str) -> DataFrame:
     return monthly_temperature_stats_of(readings(spark, root, ["temp"]))
 
 
+def monthly_temperature_pooled(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, lower median, sample deviation and mode of daily temperature per month number,
+    pooled over every station and year (the month number alone is the key).
+
+    Twelve groups each hold many rows, but the exact median and mode aggregate a map of
+    distinct values (bounded by the instrument's resolution), merged partially per
+    task, so no task ever holds a group's rows.
+    """
+    keyed = readings(spark, root, ["temp"]).select(F.month("obs_date").alias("month"), "temp")
+    return group_moments(keyed, ["month"], "temp").select(
+        "month", "n", F.col("mean").alias("mean_temp"), F.col("median").alias("median_temp"),
+        F.col("stddev").alias("stddev_temp"), F.col("mode").alias("mode_temp"),
+    )
+
+
 def monthly_temperature_median_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median per station-month: a bounded-memory quantile sketch per group.
 
@@ -247,3 +262,14 @@ ranked AS (SELECT *, row_number() OVER (ORDER BY wind_chill, obs_date, station)
 SELECT CAST(rank AS INTEGER) AS rank, station, obs_date, strftime(obs_date, '%Y-%m-%d') AS day_text, wind_chill
 FROM ranked WHERE rank <= 10
 """
+
+MONTHLY_TEMPERATURE_POOLED_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+t AS (SELECT CAST(month(obs_date) AS INTEGER) AS month, temp FROM clean WHERE temp IS NOT NULL),
+freq AS (SELECT month, temp, count(*) AS c FROM t GROUP BY ALL),
+modes AS (SELECT month, temp AS mode_temp FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY c DESC, temp) AS rn FROM freq) WHERE rn = 1),
+agg AS (SELECT month, count(*) AS n, avg(temp) AS mean_temp, quantile_disc(temp, 0.5) AS median_temp,
+               stddev_samp(temp) AS stddev_temp FROM t GROUP BY month)
+SELECT agg.*, modes.mode_temp FROM agg JOIN modes USING (month)
+"""

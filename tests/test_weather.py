@@ -14,6 +14,7 @@ CASES = [
     (W.seasonal_max_trend, W.SEASONAL_MAX_TREND_SQL),
     (W.peak_snowfall_day, W.PEAK_SNOWFALL_DAY_SQL),
     (W.station_monthly_max_snowfall, W.STATION_MONTHLY_MAX_SNOWFALL_SQL),
+    (W.monthly_temperature_pooled, W.MONTHLY_TEMPERATURE_POOLED_SQL),
 ]
 
 
