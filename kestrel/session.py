@@ -64,8 +64,3 @@ def local_path(path: str) -> str:
 
 def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_fs(path):
-        os.makedirs(local_path(path), exist_ok=True)

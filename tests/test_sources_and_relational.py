@@ -1,9 +1,7 @@
-import datetime as dt
 import os
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import functions as F
 
 from kestrel.operators.relational import cast_columns, project, sanitize_names, tagged_union, vector_columns
 from kestrel.plans import weather as W

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from kestrel.operators.matrix import matmul, matmul_filled
 from kestrel.plans import matrices as M
