@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from kestrel.session import checkpoint_dir
 
 
+# Links that one task contracts at a time.
+TASK_LINKS = 1_000_000
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of one partition by links from each node to the smallest node it reaches there."""
     parent: dict[int, int] = {}
@@ -30,7 +34,7 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = root(u), root(v)
             if a != b:
                 parent[max(a, b)] = min(a, b)
-        if len(parent) > 2_000_000:  # a partition of any size fits; the stars so far are links like others
+        if len(parent) > 2 * TASK_LINKS:  # a partition of any size fits; the stars so far are links like others
             yield stars()
             parent.clear()
     yield stars()
@@ -53,14 +57,17 @@ def components(links: DataFrame) -> DataFrame:
 
     Nodes without links are absent, as are links with a null end.  Every round is
     aggregated and joined by node, so no component is ever gathered in one place.
+    The links should be stored, as they are read twice.
     """
     checkpoint_dir(links.sparkSession)
     edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    edges = edges.mapInArrow(_forest, "u long, v long").distinct().checkpoint()
-    while True:
+    tasks = edges.count() // TASK_LINKS + 1
+    edges = edges.coalesce(tasks).mapInArrow(_forest, "u long, v long").checkpoint()
+    while tasks > 1:
         # Done when every node has one link, and no node linked to has a link of its own.
         nodes = edges.select("u", F.lit(1).alias("out"), F.lit(0).alias("into")).union(edges.select("v", F.lit(0), F.lit(1)))
         open_ = nodes.groupBy("u").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out > 1 OR (out = 1 AND into = 1)")
         if open_.isEmpty():
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())
+            break
         edges = _small_star(_large_star(edges)).checkpoint()
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())

@@ -12,24 +12,26 @@ position and a suffix filter.  A pair that passes is verified once, on its whole
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.words import shingle_sets
+from kestrel.llm.words import mix, shingle_sets
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import read_table
 
 # Width of the table of n-gram counts that orders n-grams; its size does not grow with the corpus.
 COUNTERS = 1 << 19
-# Words of the suffix signature, 64 parts each.
-SIGNATURE = 8
+# Longs in the short signature of a set.
+SIGNATURE = 4
+# Width of the table that tells which texts a verification needs.
+MARKS = 1 << 24
 # Likeness from which two texts are linked, as a fraction in whole numbers: 100 * shared >= 75 * all.
 SHARE, WHOLE = 75, 100
 
@@ -48,8 +50,20 @@ def _prefix(n: int) -> int:
     return n - -(-SHARE * n // WHOLE) + 1
 
 
+def _parity(shingles: np.ndarray, parts: int) -> bytes:
+    """Deal a set into parts by hash and tell for each, as one bit, whether its size is odd.
+
+    Sets that differ in d n-grams differ in at most d bits.
+    """
+    sizes = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+    return np.packbits((sizes & 1).astype(np.uint8)).tobytes()
+
+
 def shingle_classes(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every row; set_id is null without words."""
+    """(doc_id, n_shingles, set_id, signature, parity) of every row; the last three are null without words.
+
+    The parity has two parts or more for each n-gram; the signature is short, for use in joins.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,9 +72,12 @@ def shingle_classes(docs: DataFrame, size: int) -> DataFrame:
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_id": pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                "signature": pa.array([np.frombuffer(_parity(s, 64 * SIGNATURE), np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                "parity": pa.array([_parity(s, max(512, 1 << (2 * len(s) - 1).bit_length())) if len(s) else None for s in sets], pa.binary()),
             })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    schema = "doc_id long, n_shingles long, set_id long, signature array<long>, parity binary"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -77,38 +94,27 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(COUNTERS, np.int64)
 
 
-def _once(size: int, emit: Callable, schema: pa.Schema) -> Callable:
-    """Call emit(text, set id, set) for the first text of each class in a task and collect its columns."""
+def prefix_rows(docs: DataFrame, size: int) -> DataFrame:
+    """(token, set_id, n, pos): the rarest n-grams of each class, with the size of its set and their place."""
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        seen: set[int] = set()  # of a class, the first text in a task is enough
         for batch in batches:
             for first in range(0, len(batch), 500):
-                texts = batch["text"].slice(first, 500)
                 rows = []
-                for i, shingles in enumerate(shingle_sets(texts, size)):
+                for shingles in shingle_sets(batch["text"].slice(first, 500), size):
                     if len(shingles) and (name := _set_id(shingles)) not in seen:
                         seen.add(name)
-                        rows.append(emit(texts[i], name, shingles))
+                        k = _prefix(n := len(shingles))
+                        order = np.lexsort((shingles, counts.value[_counter(shingles)]))[:k]
+                        rows.append((shingles[order].view(np.int64), np.full(k, name), np.full(k, n, np.int32), np.arange(k, dtype=np.int32)))
                 if rows:
-                    yield pa.record_batch([pa.array(np.concatenate(c) if isinstance(c[0], np.ndarray) else c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
+                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["token", "set_id", "n", "pos"])
             if len(seen) > 1_000_000:
                 seen.clear()
 
-    return run
-
-
-def prefix_rows(docs: DataFrame, size: int) -> DataFrame:
-    """(token, set_id, n, pos): the rarest n-grams of each class, with the size of its set and their place."""
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
-
-    def emit(_: pa.Scalar, name: int, shingles: np.ndarray) -> tuple:
-        first = _prefix(n := len(shingles))
-        order = np.lexsort((shingles, counts.value[_counter(shingles)]))[:first]
-        return shingles[order].view(np.int64), np.full(first, name), np.full(first, n, np.int32), np.arange(first, dtype=np.int32)
-
-    schema = pa.schema({"token": pa.int64(), "set_id": pa.int64(), "n": pa.int32(), "pos": pa.int32()})
-    return docs.select("text").mapInArrow(_once(size, emit, schema), "token long, set_id long, n int, pos int")
+    return docs.select("text").mapInArrow(run, "token long, set_id long, n int, pos int")
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,69 +150,112 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield keep(held, None)
 
 
-def _likeness(size: int) -> Callable:
-    """Keep the pairs whose whole sets are alike enough."""
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size with a mark for each id; other ids have one only by chance."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(MARKS, bool)
+        for batch in batches:
+            marks[_mark(batch["id"])] = True
+        yield pa.record_batch({"marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
+
+    parts = ids.mapInArrow(run, "marks binary").rdd.map(lambda r: np.frombuffer(r.marks, np.uint8))
+    return np.unpackbits(parts.treeReduce(np.bitwise_or)) if parts.getNumPartitions() else np.zeros(MARKS, np.uint8)
+
+
+def _mark(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(MARKS)).astype(np.int64)
+
+
+def verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """Of the pairs (a, b) of classes, those whose whole sets are alike enough.
+
+    Only texts of documents that stand for a class in some pair are moved.
+    """
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    ids = classes.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("id"))
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(ids.where("id IS NOT NULL").select("id")))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array((marks.value[_mark(batch["doc_id"].fill_null(0))] > 0) | batch["doc_id"].is_null().to_numpy(zero_copy_only=False)))
+            names = [_set_id(s) if len(s) else None for s in shingle_sets(batch["text"], size)]
+            packed = [zstandard.compress((t or "").encode(), 1) for t in batch["text"].to_pylist()]
+            yield pa.record_batch({"set_id": pa.array(names, pa.int64()), "text": pa.array(packed, pa.binary())})
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                a, b = (shingle_sets(pa.array([unpack(x.as_py()).decode() for x in part[k]], pa.large_string()), size) for k in ("text_a", "text_b"))
-                linked = []
-                for x, y in zip(a, b, strict=True):
+                part, linked = batch.slice(first, 500), []
+                texts = [pa.array([unpack(t.as_py()).decode() for t in part[k]], pa.large_string()) for k in ("text_a", "text_b")]
+                for x, y in zip(*(shingle_sets(t, size) for t in texts), strict=True):
                     shared = len(x) + len(y) - len(np.union1d(x, y))
                     linked.append(WHOLE * shared >= SHARE * (len(x) + len(y) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(linked))
+                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return run
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(texts, "set_id long, text binary")
+    found = found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
+    for side in "ab":
+        pairs = pairs.join(found.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.mapInArrow(alike, "a long, b long").checkpoint()
 
 
-def linked_classes(docs: DataFrame, size: int) -> DataFrame:
-    """(id, root): the component of every class of texts that is linked with another class."""
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = prefix_rows(docs, size).repartition(parts, "token").sortWithinPartitions("token", "n", "set_id")
-    rows = rows.mapInArrow(_neighbours, "token long, set_id long, n int, pos int, prev long").checkpoint()
+def _few_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffix filter on the whole parities: drop pairs that differ in more n-grams than linked sets may."""
+    for batch in batches:
+        near = []
+        for n, m, p, q in zip(*(batch[c].to_pylist() for c in ("n_a", "n_b", "parity_a", "parity_b")), strict=True):
+            x, y = (np.frombuffer(v, np.uint8) for v in sorted((p, q), key=len))
+            while len(y) > len(x):  # fewer parts: every part takes in another
+                y = y[: len(y) // 2] ^ y[len(y) // 2:]
+            needed = -(-SHARE * (n + m) // (SHARE + WHOLE))
+            near.append(int(np.bitwise_count(x ^ y).sum()) <= n + m - 2 * needed)
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    def pack(text: pa.Scalar, name: int, shingles: np.ndarray) -> tuple:
-        odd = np.bincount((shingles & np.uint64(64 * SIGNATURE - 1)).astype(np.int64), minlength=64 * SIGNATURE) & 1
-        return name, np.packbits(odd.astype(np.uint8)).view(np.int64).tolist(), zstandard.compress(text.as_py().encode())
 
-    schema = pa.schema({"set_id": pa.int64(), "signature": pa.list_(pa.int64()), "packed": pa.binary()})
-    texts = docs.select("text").mapInArrow(_once(size, pack, schema), "set_id long, signature array<long>, packed binary")
-    texts = texts.join(rows.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
+def _differing() -> Column:
+    """The least number of n-grams that are in one of the sets x and y only: parts with different parity."""
+    return reduce(lambda s, i: s + F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i])), range(SIGNATURE), F.lit(0))
 
-    def verified(pairs: DataFrame) -> DataFrame:
+
+def linked_classes(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """(id, root): the component of every class of texts that is linked with another class."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = prefix_rows(docs, size).repartition(parts, "token").sortWithinPartitions("token", "n", "set_id")
+    rows = rows.mapInArrow(_neighbours, "token long, set_id long, n int, pos int, prev long").checkpoint()
+    # Two sets with so many n-grams in common differ in at most x.n + y.n - 2 * needed of them.
+    needed = F.expr(f"({SHARE} * (x.n + y.n) + {SHARE + WHOLE - 1}) DIV {SHARE + WHOLE}")
+    length = F.expr(f"{WHOLE} * least(x.n, y.n) >= {SHARE} * greatest(x.n, y.n)")
+    position = F.expr("least(x.pos, y.pos) + least(x.n - x.pos, y.n - y.pos)") >= needed
+    suffix = _differing() <= F.expr("x.n + y.n") - 2 * needed
+    sets = classes.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("parity").alias("parity"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        """Distinct pairs of the ids a and b that pass the length and the suffix filter."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         for side in "ab":
-            pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("packed").alias(f"text_{side}")), side)
-        return pairs.mapInArrow(_likeness(size), "a long, b long").checkpoint()
-
-    alike = f"{WHOLE} * least(x.n, y.n) >= {SHARE} * greatest(x.n, y.n)"
-    chain = rows.where("prev IS NOT NULL").select(F.col("set_id").alias("a"), F.col("prev").alias("b"))
-    links = verified(chain)
-    for nearest in (True, False):
-        groups = components(links).checkpoint()
-        placed = texts.select("set_id", "signature").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-        placed = placed.withColumn("root", F.coalesce("root", "set_id"))
-        met = rows.drop("prev").join(placed, "set_id")
-        # The largest group on a token stands for it: of any two groups, one is another.
-        sizes = met.groupBy("token", "root").agg(F.count("*").alias("k"), F.min_by(F.struct("set_id", "n", "pos", "signature"), F.xxhash64("token", "set_id")).alias("one"))
-        main = sizes.groupBy("token").agg(F.max_by(F.struct("root", "one"), F.struct("k", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-        others = met.join(main, "token").where("root != main.root")
-        if nearest:
-            pairs = others.select("token", F.struct("set_id", "n", "pos", "signature", "root").alias("x"), F.struct("main.one.*", "main.root").alias("y"))
+            pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
+        pairs = pairs.where(f"{WHOLE} * least(n_a, n_b) >= {SHARE} * greatest(n_a, n_b)")
+        return pairs.mapInArrow(_few_differences, "a long, b long")
+
+    links = verified(docs, classes, near(rows.where("prev IS NOT NULL").select(F.col("set_id").alias("a"), F.col("prev").alias("b"))), size)
+    for one_each in (True, False):
+        groups = components(links)
+        met = rows.drop("prev").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        # The largest group on a token stands apart: of any two groups, at least one is another.
+        sizes = met.groupBy("token", "root").agg(F.count("*").alias("k"), F.min_by("set_id", F.xxhash64("token", "set_id")).alias("one"))
+        main = sizes.groupBy("token").agg(F.max_by(F.struct("root", "one"), F.struct("k", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("token", "main.*")
+        met = met.join(main.withColumnRenamed("root", "main"), "token")
+        if one_each:  # each class meets one of the largest group, another for each of its tokens
+            pairs = near(met.where("root != main").select(F.col("set_id").alias("a"), F.col("one").alias("b")))
         else:
-            left = others.select("token", F.struct("set_id", "n", "pos", "signature", "root").alias("x"))
-            right = met.select("token", F.struct("set_id", "n", "pos", "signature", "root").alias("y"))
-            pairs = left.join(right, "token")
-        apart = reduce(lambda s, i: s + F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i])), range(SIGNATURE), F.lit(0))
-        # Two sets with so many n-grams in common differ in at most x.n + y.n - 2 * needed of them.
-        needed = F.expr(f"({SHARE} * (x.n + y.n) + {SHARE + WHOLE - 1}) DIV {SHARE + WHOLE}")
-        pairs = pairs.where("x.root != y.root").where(alike).where(F.expr("least(x.pos, y.pos) + least(x.n - x.pos, y.n - y.pos)") >= needed).where(apart <= F.expr("x.n + y.n") - 2 * needed)
-        links = links.union(verified(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))))
+            met = met.join(sets.select("set_id", "signature"), "set_id").select("token", "main", F.struct("set_id", "n", "pos", "root", "signature").alias("x"))
+            pairs = met.where("x.root != main").drop("main").join(met.select("token", F.col("x").alias("y")), "token")
+            pairs = pairs.where("x.root != y.root").where(length).where(position).where(suffix)
+            pairs = near(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
+        links = links.union(verified(docs, classes, pairs, size))
     return components(links)
 
 
@@ -218,8 +267,9 @@ def linked_documents(docs: DataFrame, size: int = 5) -> DataFrame:
     that links lead to, its own included.  Rows with a null doc_id keep a null component_id but connect others.
     Repeated rows are each returned.  Other columns are ignored.
     """
-    classes = shingle_classes(docs, size)
-    groups = linked_classes(docs, size).withColumnRenamed("id", "set_id")
+    checkpoint_dir(docs.sparkSession)
+    classes = shingle_classes(docs, size).checkpoint()
+    groups = linked_classes(docs, classes, size).withColumnRenamed("id", "set_id")
     placed = classes.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     first = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first"))
     return placed.join(first, "root", "left").select(

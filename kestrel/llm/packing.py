@@ -27,7 +27,7 @@ from kestrel.sources.tables import read_table
 CAPACITY = 2048
 END = (0).to_bytes(4, "little")
 # Words whose ids a worker remembers; beyond it the memory starts afresh.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 100_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -41,10 +41,22 @@ class WordIds:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
+        self.last = np.zeros(max(ends, default=0) + 1, bool)
+        self.last[ends] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters only in one go, and cut the ids where words end."""
+        ids = np.frombuffer(self._encode([" ".join(words)])[0], "<u4")
+        ends = np.flatnonzero(self.last[np.minimum(ids, len(self.last) - 1)]) + 1
+        if len(ends) != len(words):  # a letter that the tokenizer takes apart
+            return self._encode(words)
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         # Special tokens are spelt in lower case: a text that may hold one is encoded as it stands.
         words = [None if "<|" in t else t.encode().lower().split() for t in texts]
@@ -53,8 +65,10 @@ class WordIds:
         new = {w for ws in words if ws for w in ws} - self.known.keys()
         # "word." is "word" and "."; this leaves fewer different parts to encode.
         cut = {w for w in new if w[-1:] in b".," and w[-2:-1].isalnum()}
-        plain = list(((new - cut) | {w[:-1] for w in cut} | {b".", b","}) - self.known.keys())
-        self.known.update(zip(plain, self._encode([w.decode() for w in plain]), strict=True))
+        plain = [w.decode() for w in ((new - cut) | {w[:-1] for w in cut} | {b".", b","}) - self.known.keys()]
+        words_only, others = [w for w in plain if w.isalpha()], [w for w in plain if not w.isalpha()]
+        for part, ids in ((words_only, self._encode_words), (others, self._encode)):
+            self.known.update(zip((w.encode() for w in part), ids(part), strict=True))
         self.known.update({w: self.known[w[:-1]] + self.known[w[-1:]] for w in cut})
         for text, ws in zip(texts, words, strict=True):
             yield self._encode([text])[0] if ws is None else b"".join(map(self.known.__getitem__, ws))
