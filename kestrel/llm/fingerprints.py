@@ -55,7 +55,7 @@ def with_next(docs: DataFrame, key: str, *columns: str) -> DataFrame:
     """Add ``next_<column>`` from the row with the next larger key; the last row takes the first.
 
     Rows are dealt into ranges of the key.  The row that starts a range is copied to the range before it, so no
-    range has to see another.  Null keys come first; rows with one key follow each other in order of the columns.
+    range has to see another.  Null keys come first; rows with one key follow each other in order of their hash.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -70,11 +70,10 @@ def with_next(docs: DataFrame, key: str, *columns: str) -> DataFrame:
     copies = F.when(first, F.array(F.struct(F.lit(0).alias("copy"), F.col("__range").alias("range")), F.struct(F.lit(1).alias("copy"), ahead.alias("range")))).otherwise(
         F.array(F.struct(F.lit(0).alias("copy"), F.col("__range").alias("range"))),
     )
-    docs = docs.withColumn("__to", F.explode(copies))
-    order = Window.partitionBy("__to.range").orderBy("__to.copy", place, *columns)
-    for c in columns:
-        docs = docs.withColumn(f"next_{c}", F.lead(c).over(order))
-    return docs.where("__to.copy = 0").drop("__range", "__to")
+    fields = [c for c in docs.columns if c != "__range"]
+    docs = docs.select(*fields, place.alias("__place"), F.xxhash64(*columns).alias("__tie"), F.inline(copies).alias("__copy", "__to"))
+    order = Window.partitionBy("__to").orderBy("__copy", "__place", "__tie")
+    return docs.select(*fields, "__copy", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns]).where("__copy = 0").drop("__copy")
 
 
 def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
