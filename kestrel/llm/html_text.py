@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import broadcast_if_small, checkpoint_dir
 from kestrel.sources.tables import read_table
 
 # A subtree is template if it is on this many different pages of the host, and on this share of them.
@@ -196,7 +197,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(parse(html or ""), set(names or ())) for html, names in zip(batch["html"].to_pylist(), batch["subtrees"].to_pylist(), strict=True)]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
-    kept = pages.join(template_subtrees(pages), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "subtrees")
+    # Templates take little room, so the pages themselves normally stay where they are.
+    checkpoint_dir(pages.sparkSession)
+    kept = pages.join(broadcast_if_small(template_subtrees(pages).checkpoint()), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "subtrees")
     return kept.mapInArrow(run, "page_id long, url string, text string")
 
 
