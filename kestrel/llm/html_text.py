@@ -153,7 +153,7 @@ def main_text(root: Element, template: set[int]) -> str:
                 blocks[-1].append(part)
             elif part.tag == "br":
                 blocks[-1].append(" ")
-            elif part is article or not _aside(part) and not (id(part) in drop and (article.tag != "article" or part.tag in CONTAINERS)):
+            elif part is article or not _aside(part) and not (id(part) in drop and part.tag in (CONTAINERS if article.tag == "article" else BLOCKS)):
                 edge = [None] if part.tag in BLOCKS else []
                 stack += edge + part.parts[::-1] + edge
     return "\n".join(text for block in blocks if (text := " ".join("".join(block).split())))
