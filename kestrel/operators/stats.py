@@ -108,7 +108,7 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 30) -> DataFr
     if width == 0:
         b = F.lit(1)
     else:
-        b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        b = F.least(F.floor((x - F.lit(lo)) * bins / F.lit(hi - lo)).cast("int") + 1, F.lit(bins))
     counts = values.filter(F.col(col).isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     return (
         all_bins.join(counts, "bin", "left")

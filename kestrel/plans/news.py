@@ -346,7 +346,7 @@ _X_SQL = f"(SELECT len(regexp_extract_all(body, '{_P}')) AS x FROM {_ITEMS} WHER
 
 TOKEN_COUNT_HISTOGRAM_SQL = f"""
 WITH x AS {_X_SQL}, s AS (SELECT min(x) AS lo, max(x) AS hi FROM x),
-b AS (SELECT CASE WHEN s.hi = s.lo THEN 1 ELSE least(floor((x - s.lo) / ((s.hi - s.lo) / 30.0)) + 1, 30) END AS bin FROM x, s),
+b AS (SELECT CASE WHEN s.hi = s.lo THEN 1 ELSE least(floor((x - s.lo) * 30.0 / (s.hi - s.lo)) + 1, 30) END AS bin FROM x, s),
 c AS (SELECT bin, count(*) AS count FROM b GROUP BY bin)
 SELECT CAST(r.bin AS INTEGER) AS bin, s.lo + (r.bin - 1) * ((s.hi - s.lo) / 30.0) AS lower, s.lo + r.bin * ((s.hi - s.lo) / 30.0) AS upper,
        coalesce(c.count, 0) AS count

@@ -238,13 +238,17 @@ def hate_tfidf_logistic(spark: SparkSession, root: str) -> DataFrame:
     return fit_tfidf_logistic(spark, root).predictions
 
 
+# No term of the training posts is left out of a vocabulary.
+ALL_TERMS = 2**31 - 1
+
+
 def fit_counts_logistic(spark: SparkSession, root: str) -> FitResult:
     """Raw counts over the training vocabulary (stop words out) and logistic regression."""
     data = labelled(spark, root)
     stages = [
         Tokenizer(inputCol="text", outputCol="tokens"),
         StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=stopwords(spark, root), caseSensitive=False),
-        CountVectorizer(inputCol="kept", outputCol="features"),
+        CountVectorizer(inputCol="kept", outputCol="features", vocabSize=ALL_TERMS),
         LogisticRegression(featuresCol="features", labelCol="label"),
     ]
     model = Pipeline(stages=stages).fit(data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double")))
@@ -272,7 +276,7 @@ def fit_svm_report(spark: SparkSession, root: str, c: float = 1.0, seed: int = S
     n_train = train.count()
     stages = [
         RegexTokenizer(inputCol="text", outputCol="terms", pattern=TERM_PATTERN, gaps=False, toLowercase=False, minTokenLength=2),
-        CountVectorizer(inputCol="terms", outputCol="features", maxDF=0.5),
+        CountVectorizer(inputCol="terms", outputCol="features", maxDF=0.5, vocabSize=ALL_TERMS),
         LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n_train, 1)), standardization=False),
     ]
     model = Pipeline(stages=stages).fit(train)

@@ -100,20 +100,23 @@ def fit_close_from_lag(spark: SparkSession, root: str) -> FitResult:
     """Close from min-max scaled open, high, low, volume and previous close.
 
     Each symbol's first 80% of bars (in date order) train; scaling ranges come from
-    training rows only, and predictions are mapped back to price units.
+    training rows only, and predictions are mapped back to price units.  A missing
+    feature takes its training mean, so that every bar is predicted.
     """
     feats = ["open", "high", "low", "volume", "prev_close"]
-    df = chronological_split(lagged_bars(spark, root).dropna(subset=feats), ["symbol"], [F.col("bar_date")], 0.8)
+    df = chronological_split(lagged_bars(spark, root), ["symbol"], [F.col("bar_date")], 0.8)
     train = df.filter(F.col("split") == "train")
     cols = feats + ["close"]
-    r = train.agg(*[F.min(c).cast("double").alias(f"{c}_lo") for c in cols], *[F.max(c).cast("double").alias(f"{c}_hi") for c in cols]).first()
+    r = train.agg(*[F.min(c).cast("double").alias(f"{c}_lo") for c in cols], *[F.max(c).cast("double").alias(f"{c}_hi") for c in cols],
+                  *[F.coalesce(F.avg(c), F.lit(0.0)).alias(f"{c}_mean") for c in feats]).first()
 
     def scale(c: str):
         lo, hi = r[f"{c}_lo"], r[f"{c}_hi"]
-        return F.lit(0.5) if hi == lo else (F.col(c).cast("double") - F.lit(lo)) / F.lit(hi - lo)
+        value = F.coalesce(F.col(c).cast("double"), F.lit(r[f"{c}_mean"])) if c in feats else F.col(c).cast("double")
+        return F.lit(0.5) if hi == lo else (value - F.lit(lo)) / F.lit(hi - lo)
 
     scaled = df.select("symbol", "bar_date", "close", "split", *[scale(c).alias(f"s_{c}") for c in cols])
-    model = fit_linear(assemble(scaled.filter(F.col("split") == "train"), [f"s_{c}" for c in feats]), "s_close")
+    model = fit_linear(assemble(scaled.filter((F.col("split") == "train") & F.col("s_close").isNotNull()), [f"s_{c}" for c in feats]), "s_close")
     yhat = linear_expression(model.coefficients.toArray(), model.intercept, [F.col(f"s_{c}") for c in feats])
     lo, hi = r["close_lo"], r["close_hi"]
     test = scaled.filter(F.col("split") == "test").select("symbol", "bar_date", "close", (yhat * F.lit(hi - lo) + F.lit(lo)).alias("prediction"))

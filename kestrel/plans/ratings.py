@@ -15,6 +15,7 @@ from kestrel.sources.tables import read_table
 
 FIELDS = ["userId", "movieId", "rating", "timestamp"]
 WHOLE = r"^[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def classified_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -26,18 +27,20 @@ def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     layout = F.split(F.col("header"), ",", -1)
 
     def field(name: str):
-        return F.element_at(fields, F.array_position(layout, F.lit(name)).cast("int"))
+        return F.get(fields, F.array_position(layout, F.lit(name)).cast("int") - 1)
 
     user, movie, rating, stamp = (field(n) for n in FIELDS)
-    rating_num = rating.try_cast("double")
+    rating_num = F.when(rating.rlike(NUMBER), rating.try_cast("double"))
+    names = F.array_sort(F.array(*[F.lit(f) for f in FIELDS]))
+    is_whole = lambda c: F.coalesce(c.rlike(WHOLE) & c.try_cast("long").isNotNull(), F.lit(False))
     status = (
         F.when(F.col("text") == "", F.lit("blank"))
-        .when(F.col("text") == F.col("header"), F.lit("header"))
-        .when(F.col("header").isNull() | (F.array_sort(layout) != F.array_sort(F.array(*[F.lit(f) for f in FIELDS]))), F.lit("unknown layout"))
+        .when((F.col("text") == F.col("header")) | (F.array_sort(fields) == names), F.lit("header"))
+        .when(F.col("header").isNull() | (F.array_sort(layout) != names), F.lit("unknown layout"))
         .when(F.size(fields) != 4, F.lit("field count"))
-        .when(~user.rlike(WHOLE) | ~movie.rlike(WHOLE), F.lit("bad id"))
+        .when(~is_whole(user) | ~is_whole(movie), F.lit("bad id"))
         .when(rating_num.isNull() | F.isnan(rating_num) | (rating_num < 0.5) | (rating_num > 5.0), F.lit("bad rating"))
-        .when(~stamp.rlike(WHOLE), F.lit("bad timestamp"))
+        .when(~is_whole(stamp), F.lit("bad timestamp"))
         .otherwise(F.lit("record"))
     )
     return joined.select(
@@ -73,7 +76,7 @@ def movie_average_rating(spark: SparkSession, root: str) -> DataFrame:
     return rec.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
-        F.round(F.sum(F.col("rating").cast("decimal(20,1)")) / F.count(F.lit(1)).cast("decimal(20,0)"), 2).cast("double").alias("mean_rating_2dp"),
+        F.round(F.sum(F.col("rating").cast("decimal(20,10)")) / F.count(F.lit(1)).cast("decimal(20,0)"), 2).cast("double").alias("mean_rating_2dp"),
     )
 
 
@@ -82,13 +85,14 @@ WITH l AS (SELECT file, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS
 h AS (SELECT file, text AS header FROM l WHERE line_no = 1),
 j AS (SELECT l.*, h.header, string_split(l.text, ',') AS f, string_split(h.header, ',') AS lay FROM l LEFT JOIN h USING (file)),
 p AS (SELECT *, f[list_position(lay, 'userId')] AS u, f[list_position(lay, 'movieId')] AS m,
-             TRY_CAST(f[list_position(lay, 'rating')] AS DOUBLE) AS r, f[list_position(lay, 'timestamp')] AS t FROM j),
-c AS (SELECT *, CASE WHEN text = '' THEN 'blank' WHEN text = header THEN 'header'
+             CASE WHEN regexp_full_match(f[list_position(lay, 'rating')], '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(f[list_position(lay, 'rating')] AS DOUBLE) END AS r, f[list_position(lay, 'timestamp')] AS t FROM j),
+c AS (SELECT *, CASE WHEN text = '' THEN 'blank' WHEN text = header OR list_sort(f) = ['movieId', 'rating', 'timestamp', 'userId'] THEN 'header'
                   WHEN header IS NULL OR list_sort(lay) <> ['movieId', 'rating', 'timestamp', 'userId'] THEN 'unknown layout'
                   WHEN len(f) <> 4 THEN 'field count'
-                  WHEN NOT regexp_full_match(u, '[0-9]+') OR NOT regexp_full_match(m, '[0-9]+') THEN 'bad id'
+                  WHEN NOT regexp_full_match(u, '[0-9]+') OR NOT regexp_full_match(m, '[0-9]+') OR TRY_CAST(u AS BIGINT) IS NULL OR TRY_CAST(m AS BIGINT) IS NULL THEN 'bad id'
                   WHEN r IS NULL OR isnan(r) OR r < 0.5 OR r > 5.0 THEN 'bad rating'
-                  WHEN NOT regexp_full_match(t, '[0-9]+') THEN 'bad timestamp' ELSE 'record' END AS status FROM p)
+                  WHEN NOT regexp_full_match(t, '[0-9]+') OR TRY_CAST(t AS BIGINT) IS NULL THEN 'bad timestamp' ELSE 'record' END AS status FROM p)
 """
 
 RATING_RECORDS_SQL = _CLASSIFIED_SQL + """

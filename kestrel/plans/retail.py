@@ -141,8 +141,10 @@ def customer_product_crosstab(spark: SparkSession, root: str, country: str = DEF
     customers = lines.select("customer").distinct()
     grid = customers.select("customer", F.explode(F.array(*[F.lit(c) for c in codes])).alias("product"))
     filled = grid.join(cells, ["customer", "product"], "left").select("customer", "product", F.coalesce("amount", F.lit(0.0)).alias("amount"))
-    cube = filled.cube("customer", "product").agg(F.sum("amount").alias("amount"), F.grouping("customer").alias("gc"), F.grouping("product").alias("gp"))
-    return cube.select(
+    # Rows without a customer keep the totals of a country where no listed product was sold.
+    none = spark.range(1).select(F.lit(None).cast("string").alias("customer"), F.explode(F.array(*[F.lit(c) for c in codes])).alias("product"), F.lit(0.0).alias("amount"))
+    cube = filled.union(none).cube("customer", "product").agg(F.sum("amount").alias("amount"), F.grouping("customer").alias("gc"), F.grouping("product").alias("gp"))
+    return cube.where("gc = 1 OR customer IS NOT NULL").select(
         F.when(F.col("gc") == 1, F.lit("All")).otherwise(F.col("customer")).alias("customer"),
         F.when(F.col("gp") == 1, F.lit("All")).otherwise(F.col("product")).alias("product"),
         F.coalesce("amount", F.lit(0.0)).alias("amount"),
@@ -182,7 +184,7 @@ def report_page(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY,
     Only the first ``page * size`` rows are ever ordered: a distributed top-k keeps
     that many per task, then the small remainder is numbered.
     """
-    rows = retail_transaction_report(spark, root).filter(F.col("country") == country)
+    rows = cleaned(spark, root, ["line_id", "customer", "stock_code", "country", "amount"]).filter(F.col("country") == country)
     top = rows.orderBy(F.desc("amount"), F.asc("line_id")).limit(page * size)
     numbered = top.select(
         F.row_number().over(Window.orderBy(F.desc("amount"), F.asc("line_id"))).cast("long").alias("position"),
@@ -278,7 +280,8 @@ f AS (SELECT g.customer, g.product, coalesce(sum(l.amount), 0.0) AS amount
 SELECT CASE WHEN grouping(customer) = 1 THEN 'All' ELSE customer END AS customer,
        CASE WHEN grouping(product) = 1 THEN 'All' ELSE product END AS product,
        coalesce(sum(amount), 0.0) AS amount
-FROM f GROUP BY CUBE (customer, product)
+FROM (SELECT * FROM f UNION ALL SELECT NULL, unnest(['Z9001', '000000A', '000001', '000002', '000003']), 0.0)
+GROUP BY CUBE (customer, product) HAVING grouping(customer) = 1 OR customer IS NOT NULL
 """
 
 MONTHLY_SALES_TOTAL_SQL = """

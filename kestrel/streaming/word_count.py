@@ -31,10 +31,13 @@ def stream_source_path(path: str) -> str:
     return path
 
 
-def posts_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Posts files under ``path`` as an unbounded stream, ``files_per_batch`` new files per batch."""
+def posts_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Posts files under ``path`` as an unbounded stream; a batch takes all new files, or at most ``files_per_batch``."""
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_source_path(path))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_source_path(path))
 
 
 def words_of(batch: DataFrame) -> DataFrame:
@@ -53,8 +56,11 @@ def top_words(batch: DataFrame, n: int = 10) -> DataFrame:
 def start_batch_writer(
     stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str, *, available_now: bool = False, every: str = "1 second"
 ) -> StreamingQuery:
-    """Run ``per_batch`` on each micro-batch of first-seen posts and write it under ``batch_id=<n>``."""
-    first_seen = stream.select("post_id", "body").dropDuplicates(["post_id"])
+    """Run ``per_batch`` on each micro-batch and write it under ``batch_id=<n>``.
+
+    Posts count once for each post_id; a stream without that column has no repeats to skip.
+    """
+    first_seen = stream.select("post_id", "body").dropDuplicates(["post_id"]) if "post_id" in stream.columns else stream.select("body")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         per_batch(batch).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
@@ -114,5 +120,5 @@ def line_stream(spark: SparkSession, fmt: str = "text", **options) -> DataFrame:
 
 
 def lines_as_posts(lines: DataFrame) -> DataFrame:
-    """Treat each incoming line as a post body keyed by a hash of its text, for the word-count stream."""
-    return lines.select(F.xxhash64("value").alias("post_id"), F.col("value").alias("body"))
+    """Treat each incoming line as the body of a post of its own; equal lines all count."""
+    return lines.select(F.col("value").alias("body"))

@@ -55,12 +55,12 @@ def test_text_line_stream(spark, tmp_path):
     # made-up text lines for the test
     landing = tmp_path / "lines"
     landing.mkdir()
-    (landing / "a.txt").write_text("to be or\nnot to be\n")
+    (landing / "a.txt").write_text("to be or\nnot to be\nto be or\n")
     src = W.lines_as_posts(W.line_stream(spark, "text", path=str(landing), maxFilesPerTrigger=1))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     W.start_word_count(src, out, ckpt, available_now=True).awaitTermination()
     got = {r.word: r["count"] for r in W.read_batches(spark, out, W.COUNT_SCHEMA).collect()}
-    assert got == {"to": 2, "be": 2, "or": 1, "not": 1}
+    assert got == {"to": 3, "be": 3, "or": 2, "not": 1}
 
 
 def test_event_time_parsing(spark):
