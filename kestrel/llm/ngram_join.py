@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
 from kestrel.llm.words import mix, shingle_sets
-from kestrel.session import checkpoint_dir
+from kestrel.session import broadcast_if_small, checkpoint_dir
 from kestrel.sources.tables import read_table
 
 # Width of the table of n-gram counts that orders n-grams; its size does not grow with the corpus.
@@ -160,7 +160,7 @@ def _marks(ids: DataFrame) -> np.ndarray:
         yield pa.record_batch({"marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
 
     parts = ids.mapInArrow(run, "marks binary").rdd.map(lambda r: np.frombuffer(r.marks, np.uint8))
-    return np.unpackbits(parts.treeReduce(np.bitwise_or)) if parts.getNumPartitions() else np.zeros(MARKS, np.uint8)
+    return parts.treeReduce(np.bitwise_or) if parts.getNumPartitions() else np.zeros(MARKS // 8, np.uint8)
 
 
 def _mark(ids: pa.Array) -> np.ndarray:
@@ -179,7 +179,8 @@ def verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int) -
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array((marks.value[_mark(batch["doc_id"].fill_null(0))] > 0) | batch["doc_id"].is_null().to_numpy(zero_copy_only=False)))
+            at = _mark(batch["doc_id"].fill_null(0))
+            batch = batch.filter(pa.array((marks.value[at >> 3] & (128 >> (at & 7)) > 0) | batch["doc_id"].is_null().to_numpy(zero_copy_only=False)))
             names = [_set_id(s) if len(s) else None for s in shingle_sets(batch["text"], size)]
             packed = [zstandard.compress((t or "").encode(), 1) for t in batch["text"].to_pylist()]
             yield pa.record_batch({"set_id": pa.array(names, pa.int64()), "text": pa.array(packed, pa.binary())})
@@ -283,9 +284,12 @@ def one_of_each(docs: DataFrame, size: int = 5) -> DataFrame:
     Documents without words are linked with nothing and stay, as do rows with a null doc_id.  Of repeated rows
     with one doc_id, one stays.
     """
-    first = linked_documents(docs, size).where("doc_id = component_id").select(F.col("doc_id").alias("__first")).distinct()
-    known = docs.where("doc_id IS NOT NULL").join(first, F.col("doc_id") == F.col("__first"), "left_semi")
-    return known.dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    groups = linked_documents(docs, size).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.first("component_id").alias("first"), F.count("*").alias("n"))
+    aside = groups.where("first != doc_id OR n > 1").select(F.col("doc_id").alias("__id"), (F.col("first") == F.col("doc_id")).alias("__stays")).checkpoint()
+    same = F.col("doc_id") == F.col("__id")
+    # Most texts stay where they are; only repeated rows have to meet.
+    alone = docs.join(broadcast_if_small(aside), same, "left_anti")
+    return alone.union(docs.join(broadcast_if_small(aside.where("__stays")), same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
