@@ -177,8 +177,9 @@ def template_subtrees(pages: DataFrame) -> DataFrame:
                 names += found
             yield pa.record_batch({"host": pa.array(hosts, pa.string()), "name": pa.array(names, pa.int64()), "content": pa.array(contents, pa.int64())})
 
+    checkpoint_dir(pages.sparkSession)
     seen = pages.select("host", "html").mapInArrow(run, "host string, name long, content long").distinct()
-    counts = seen.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)
+    counts = seen.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES).checkpoint()
     total = counts.where("name = 0").select("host", F.col("pages").alias("total"))
     # At most 1 / MIN_SHARE times as many subtrees as a page has can be on that share of the pages.
     return counts.where("name != 0").join(total, "host").where(F.col("pages") >= MIN_SHARE * F.col("total")).groupBy("host").agg(F.collect_list("name").alias("subtrees"))
@@ -198,7 +199,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
     # Templates take little room, so the pages themselves normally stay where they are.
-    checkpoint_dir(pages.sparkSession)
     kept = pages.join(broadcast_if_small(template_subtrees(pages).checkpoint()), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "subtrees")
     return kept.mapInArrow(run, "page_id long, url string, text string")
 
