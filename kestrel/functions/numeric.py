@@ -25,11 +25,6 @@ def band(value: Column, cuts: list[float], labels: list) -> Column:
     return expr.otherwise(F.lit(labels[-1]))
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, or 0 when the denominator is 0 or NULL."""
-    return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
-
-
 def cosine(a: Column, b: Column) -> Column:
     """Cosine of two equal-length numeric arrays in double precision; 0 for a zero vector."""
     dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda acc, x: acc + x)

@@ -1,4 +1,4 @@
-"""Row cleaning: sentinels, label normalisation, recoding and missing values."""
+"""Row cleaning: sentinels, label normalisation, recoding."""
 
 from __future__ import annotations
 
@@ -45,11 +45,3 @@ def recode(col: Column | str, mapping: Mapping, default: Column | None = None) -
         expr = (F.when(c == F.lit(k), F.lit(v)) if expr is None else expr.when(c == F.lit(k), F.lit(v)))
     other = c if default is None else default
     return other if expr is None else expr.otherwise(other)
-
-
-def drop_missing(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    return df.dropna(how="any", subset=subset)
-
-
-def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    return df.fillna(dict(values))

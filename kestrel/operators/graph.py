@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.session import checkpoint_dir
@@ -25,50 +25,39 @@ def degree_centrality(edges: DataFrame) -> DataFrame:
     return deg.withColumn("degree_centrality", (F.col("in_degree") + F.col("out_degree")) / denom)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 100, partitions: int | None = None, weight: str | None = None) -> DataFrame:
-    """Unweighted PageRank summing to 1; the rank of dead ends is spread over all vertices.
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 100, weight: str | None = None) -> DataFrame:
+    """PageRank summing to 1; the rank of dead ends is spread over all vertices.
 
-    ``r(v) = (1 - d) / V + d * (sum over u->v of r(u) / out(u) + D / V)`` with D the rank
-    held by vertices without out-edges.  With ``weight`` a vertex splits its rank in
-    proportion to the weights of its out-edges instead of evenly (weights must be
-    positive).  Edges are hash-partitioned by source once and
-    cached; each round shuffles only the rank table, which is checkpointed to the
-    shared checkpoint folder every round: a round reads the previous ranks twice, so
-    without the cut the plan would double in size each round.  Stops when the summed
-    absolute change falls below ``tol`` or after ``max_iter`` rounds.
+    ``r(v) = (1 - d) / V + d * (sum over u->v of r(u) * w(u, v) / out(u) + D / V)`` with D the
+    rank held by vertices without out-edges.  Edges weigh the same, or as much as the positive
+    column ``weight`` says.
+
+    All vertices get the same share of D, so it only scales the ranks: the rounds solve
+    ``y(v) = 1 + d * inflow(v)`` and ``r = y / sum(y)``.  In a graph of two sides the first round
+    is exact and the second confirms it.  Ranks are checkpointed every round, because a round
+    reads the ones before it twice and the plan would double.  Stops when the summed absolute
+    change of the ranks is below ``tol`` or after ``max_iter`` rounds.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if weight:
         e = edges.groupBy("src", "dst").agg(F.sum(weight).cast("double").alias("w"))
     else:
         e = edges.select("src", "dst").distinct().withColumn("w", F.lit(1.0))
-    # Each edge's share of its source's rank.
-    e = e.withColumn("w", F.col("w") / F.sum("w").over(Window.partitionBy("src")))
-    e = e.repartition(n_parts, "src").persist()
-    deg = degrees(e.select("src", "dst"))
-    v = deg.count()
-    if v == 0:
-        e.unpersist()
-        return spark.createDataFrame([], "vertex string, pagerank double")
-    ranks = deg.select("vertex", F.col("out_degree").alias("out"), F.lit(1.0 / v).alias("r")).repartition(n_parts, "vertex").checkpoint()
-    dangling = ranks.filter(F.col("out") == 0).agg(F.sum("r")).first()[0] or 0.0
-    base = (1.0 - damping) / v
+    e = e.persist()
+    ends = F.array(F.struct(F.col("src").alias("vertex"), F.col("w").alias("out")), F.struct(F.col("dst").alias("vertex"), F.lit(0.0).alias("out")))
+    ranks = e.select(F.inline(ends)).groupBy("vertex").agg(F.sum("out").alias("out")).withColumn("y", F.lit(1.0)).checkpoint()
+    total = None
     for _ in range(max_iter):
-        shares = ranks.filter(F.col("out") > 0).select(F.col("vertex").alias("src"), F.col("r").alias("rank"))
-        msgs = e.join(shares, "src").groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-        new = ranks.join(msgs, "vertex", "left").select(
-            "vertex",
-            "out",
-            F.col("r").alias("prev"),
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / v))).alias("r"),
-        )
-        new = new.repartition(n_parts, "vertex").checkpoint()
-        stats = new.agg(F.sum(F.abs(F.col("r") - F.col("prev"))).alias("delta"), F.sum(F.when(F.col("out") == 0, F.col("r"))).alias("dangling")).first()
+        shares = ranks.filter(F.col("out") > 0).select(F.col("vertex").alias("src"), (F.col("y") / F.col("out")).alias("share"))
+        inflow = e.join(shares, "src").groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("share") * F.col("w")).alias("inflow"))
+        new = ranks.join(inflow, "vertex", "left").select(
+            "vertex", "out", F.col("y").alias("prev"), (F.lit(1.0) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("y")
+        ).checkpoint()
+        total, change = new.agg(F.sum("y"), F.sum(F.abs(F.col("y") - F.col("prev")))).first()
         ranks = new.drop("prev")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+        # Scaling to a sum of 1 can at most double the change.
+        if total is None or 2 * change < tol * total:
             break
     e.unpersist()
-    return ranks.select("vertex", F.col("r").alias("pagerank"))
+    return ranks.select("vertex", (F.col("y") / F.lit(total)).cast("double").alias("pagerank"))

@@ -56,13 +56,16 @@ def train_profiles(labelled: DataFrame, text_col: str, lang_col: str) -> tuple[D
     return model, langs, norm
 
 
-def predict_language(df: DataFrame, id_col: str, text_col: str, model: DataFrame, langs: list[str], norm: dict[str, float]) -> DataFrame:
-    """Most likely language per row (ties alphabetical), or ``unknown`` without any known n-gram."""
+def predict_language(df: DataFrame, keys: list[str], text_col: str, model: DataFrame, langs: list[str], norm: dict[str, float]) -> DataFrame:
+    """Most likely language per row (ties alphabetical), or ``unknown`` without any known n-gram.
+
+    ``keys`` tell rows apart and are returned.
+    """
     # explode_outer keeps rows without n-grams, so every row reaches the aggregation
     # and no second join is needed to give it ``unknown``.
-    grams = df.select(id_col, F.explode_outer(char_ngrams(F.col(text_col))).alias("g"))
+    grams = df.select(*keys, F.explode_outer(char_ngrams(F.col(text_col))).alias("g"))
     hits = grams.join(broadcast_if_small(model), "g", "left")
-    sums = hits.groupBy(id_col).agg(F.count("w").alias("n"), *[F.sum(F.col("w")[i]).alias(f"s{i}") for i in range(len(langs))])
+    sums = hits.groupBy(*keys).agg(F.count("w").alias("n"), *[F.sum(F.col("w")[i]).alias(f"s{i}") for i in range(len(langs))])
     scores = F.array(*[F.struct((-(F.col(f"s{i}") - F.col("n") * F.lit(norm[lang]))).alias("k"), F.lit(lang).alias("lang")) for i, lang in enumerate(langs)])
     best = F.array_sort(scores)[0]["lang"]
-    return sums.select(id_col, F.when(F.col("n") > 0, best).otherwise(F.lit(UNKNOWN)).alias("predicted_lang"))
+    return sums.select(*keys, F.when(F.col("n") > 0, best).otherwise(F.lit(UNKNOWN)).alias("predicted_lang"))

@@ -56,8 +56,7 @@ def fit_language_model(spark: SparkSession, root: str, seed: int = SEED) -> FitR
     items = news_rows(spark, root).select("item_id", "lang", "body")
     known = items.filter(F.col("lang").isNotNull()).withColumn("split", split_label(seed, 0.8, "item_id"))
     model, langs, norm = train_profiles(known.filter(F.col("split") == "train"), "body", "lang")
-    pred = predict_language(items, "item_id", "body", model, langs, norm)
-    out = items.select("item_id", "lang").join(pred, "item_id")
+    out = predict_language(items, ["item_id", "lang"], "body", model, langs, norm)
 
     def evaluate() -> dict:
         held = out.join(known.filter(F.col("split") == "test").select("item_id"), "item_id")
@@ -74,12 +73,12 @@ def language_identification(spark: SparkSession, root: str) -> DataFrame:
 def news_text_profile(spark: SparkSession, root: str) -> DataFrame:
     """Language (stored, else predicted), token and sentence counts and tokens per item."""
     items = news_rows(spark, root)
-    pred = language_identification(spark, root).select("item_id", "predicted_lang")
+    pred = predict_language(items.filter(F.col("lang").isNull()), ["item_id"], "body", *fit_language_model(spark, root).model)
     toks = word_tokens(F.col("body"))
     prof = items.select(
         "item_id", "lang", toks.alias("tokens"), F.size(toks).cast("int").alias("n_tokens"), F.size(sentences(F.col("body"))).cast("int").alias("n_sentences")
     )
-    return prof.join(pred, "item_id").select(
+    return prof.join(pred, "item_id", "left").select(
         "item_id", F.coalesce("lang", "predicted_lang").alias("language"), "n_tokens", "n_sentences", "tokens"
     )
 
@@ -92,7 +91,7 @@ def category_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def category_mean_words(spark: SparkSession, root: str) -> DataFrame:
     """Mean headline token count per category."""
-    df = news_rows(spark, root).filter(F.col("category").isNotNull())
+    df = read_table(spark, root, "news_items").select("item_id", "category", "headline").filter(F.col("category").isNotNull()).distinct()
     return df.groupBy("category").agg(F.count(F.lit(1)).alias("n_items"), F.avg(F.size(word_tokens(F.col("headline")))).alias("mean_tokens"))
 
 

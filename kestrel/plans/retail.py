@@ -151,9 +151,8 @@ def customer_product_crosstab(spark: SparkSession, root: str, country: str = DEF
     )
 
 
-def transaction_report_of(lines: DataFrame) -> DataFrame:
-    """Every cleaned line with its customer's degree centrality and PageRank attached."""
-    edges = edges_of(lines)
+def transaction_report_of(lines: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every cleaned line with its customer's degree centrality and PageRank in the graph attached."""
     cent = degree_centrality(edges).select("vertex", "degree_centrality")
     ranks = pagerank(edges)
     measures = cent.join(ranks, "vertex").filter(F.col("vertex").startswith("C:")).select(
@@ -164,7 +163,7 @@ def transaction_report_of(lines: DataFrame) -> DataFrame:
 
 def retail_transaction_report(spark: SparkSession, root: str) -> DataFrame:
     """The transaction report rows: cleaned lines, amounts and the customer's graph measures."""
-    return transaction_report_of(cleaned(spark, root))
+    return transaction_report_of(cleaned(spark, root), retail_directed_edges(spark, root))
 
 
 def export_transaction_report(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
@@ -181,16 +180,15 @@ def export_transaction_report(spark: SparkSession, root: str, out_dir: str) -> d
 def report_page(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY, page: int = 1, size: int = 10) -> DataFrame:
     """One page of a country's report rows by amount (largest first, ties by line id).
 
-    Only the first ``page * size`` rows are ever ordered: a distributed top-k keeps
-    that many per task, then the small remainder is numbered.
+    The rows before the page are skipped, not gathered, so only ``size`` rows are numbered.
     """
     rows = cleaned(spark, root, ["line_id", "customer", "stock_code", "country", "amount"]).filter(F.col("country") == country)
-    top = rows.orderBy(F.desc("amount"), F.asc("line_id")).limit(page * size)
-    numbered = top.select(
-        F.row_number().over(Window.orderBy(F.desc("amount"), F.asc("line_id"))).cast("long").alias("position"),
+    order = [F.desc("amount"), F.asc("line_id")]
+    skipped = (page - 1) * size
+    return rows.orderBy(*order).offset(skipped).limit(size).select(
+        (F.row_number().over(Window.orderBy(*order)) + F.lit(skipped)).cast("long").alias("position"),
         "line_id", "customer", "stock_code", "amount",
     )
-    return numbered.filter(F.col("position") > (page - 1) * size)
 
 
 def monthly_sales_total(spark: SparkSession, root: str) -> DataFrame:

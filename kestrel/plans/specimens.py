@@ -53,9 +53,14 @@ def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     return describe_columns(specimen_rows(spark, root), MEASURES)
 
 
-def standardized(df: DataFrame) -> DataFrame:
-    """z = (x - mean) / sample deviation per measurement (0 for a constant column)."""
-    st = df.agg(*[F.avg(c).alias(f"m_{c}") for c in MEASURES], *[F.stddev_samp(c).alias(f"s_{c}") for c in MEASURES]).first()
+def standardized(df: DataFrame, centre: bool = True, population: bool = False) -> DataFrame:
+    """z = (x - mean) / deviation per measurement (0 for a constant column).
+
+    Without ``centre`` the mean is not taken off; ``population`` divides by the population deviation.
+    """
+    deviation = F.stddev_pop if population else F.stddev_samp
+    mean = F.avg if centre else lambda c: F.lit(0.0)
+    st = df.agg(*[mean(c).alias(f"m_{c}") for c in MEASURES], *[deviation(c).alias(f"s_{c}") for c in MEASURES]).first()
     cols = []
     for c in MEASURES:
         m, s = st[f"m_{c}"], st[f"s_{c}"]
@@ -88,8 +93,8 @@ def measurement_correlation(spark: SparkSession, root: str) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def pca_coordinates(df: DataFrame, cols: list[str], k: int = 2, names: tuple[str, ...] = ("pc1", "pc2")) -> DataFrame:
-    """Uncentred values projected on the ``k`` leading axes of the sample covariance.
+def pca_coordinates(df: DataFrame, cols: list[str], k: int = 2, names: tuple[str, ...] = ("pc1", "pc2"), keep: tuple[str, ...] = ("specimen_id",)) -> DataFrame:
+    """The columns ``keep`` and uncentred values projected on the ``k`` leading axes of the sample covariance.
 
     The 4 x 4 covariance comes back as coefficients; the projection is a column expression.
     """
@@ -100,7 +105,7 @@ def pca_coordinates(df: DataFrame, cols: list[str], k: int = 2, names: tuple[str
         for i, c in enumerate(cols):
             expr = expr + F.lit(float(axes[i, j])) * F.col(c)
         proj.append(expr.alias(names[j]))
-    return df.select("specimen_id", *proj)
+    return df.select(*keep, *proj)
 
 
 def specimen_pca(spark: SparkSession, root: str) -> DataFrame:
@@ -153,14 +158,16 @@ def specimen_classification(spark: SparkSession, root: str) -> DataFrame:
     return fit_classification(spark, root).predictions
 
 
-def _z(spark: SparkSession, root: str) -> DataFrame:
-    return standardize_features(spark, root)
-
+def specimen_segmentation(spark: SparkSession, root: str, k: int = 3, seed: int = 1, axes: int | None = None) -> DataFrame:
+    """k-means clusters on standardised measurements, renumbered by centroid, with PCA coordinates.
 
-def specimen_segmentation(spark: SparkSession, root: str, k: int = 3, seed: int = 1) -> DataFrame:
-    """k-means clusters on standardised measurements, renumbered by centroid, with PCA coordinates."""
-    z = _z(spark, root)
-    zc = [f"z_{c}" for c in MEASURES]
+    With ``axes`` the clusters are found on that many leading principal axes instead.
+    """
+    z = standardize_features(spark, root)
+    measures = zc = [f"z_{c}" for c in MEASURES]
+    if axes:
+        zc = [f"axis_{i + 1}" for i in range(axes)]
+        z = pca_coordinates(z, measures, axes, tuple(zc), ("specimen_id", *measures))
     model = KMeans(k=k, seed=seed, featuresCol="features").fit(assemble(z, zc))
     centers = sorted((list(map(float, c)) for c in model.clusterCenters()), key=lambda c: c[0])
     dists = [sum((F.col(c) - F.lit(ctr[i])) ** 2 for i, c in enumerate(zc)) for ctr in centers]
@@ -169,13 +176,12 @@ def specimen_segmentation(spark: SparkSession, root: str, k: int = 3, seed: int
     for idx in range(1, len(dists)):
         best = F.when(dists[idx] < best_d, F.lit(idx)).otherwise(best)
         best_d = F.least(best_d, dists[idx])
-    coords = pca_coordinates(z, zc, 2, ("x", "y"))
-    return z.select("specimen_id", best.cast("int").alias("cluster")).join(coords, "specimen_id").select("specimen_id", "cluster", "x", "y")
+    return pca_coordinates(z.withColumn("cluster", best.cast("int")), measures, 2, ("x", "y"), ("specimen_id", "cluster"))
 
 
 def elbow_curve(spark: SparkSession, root: str, ks: range = range(1, 11), seed: int = 1) -> DataFrame:
     """Within-cluster sum of squares for each k; k = 1 is the exact total squared deviation."""
-    z = _z(spark, root)
+    z = standardize_features(spark, root)
     zc = [f"z_{c}" for c in MEASURES]
     feats = assemble(z, zc).select("features").persist()
     rows = []

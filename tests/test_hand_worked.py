@@ -1,9 +1,14 @@
 """Small inputs with answers worked out by hand."""
 
 import datetime as dt
+from collections import Counter
 
+import pytest
+
+from kestrel.operators.matrix import matmul_filled
 from kestrel.operators.stats import equal_width_histogram
-from kestrel.plans import prices, ratings, retail, traffic
+from kestrel.plans import news, prices, ratings, retail, specimens, traffic
+from kestrel.sources.files import read_csv, read_lines
 
 
 def _save(spark, root, name, rows, schema):
@@ -42,3 +47,53 @@ def test_every_test_bar_is_predicted(spark, tmp_out):
     expected = prices.lag_close(spark, tmp_out).count()
     assert len(got) == expected - int(0.8 * expected)
     assert all(r.prediction is not None for r in got)
+
+
+def test_filled_product_over_several_blocks(spark):
+    a = spark.createDataFrame([(0, 0, 2.0), (7, 5, 1.0)], "i long, j long, v double")
+    b = spark.createDataFrame([(0, 1, 3.0), (0, 4, 5.0), (9, 2, 1.0)], "i long, j long, v double")
+    got = {(r.i, r.j): r.v for r in matmul_filled(a, b, block=2).collect()}
+    assert got == {(0, 1): 6.0, (0, 4): 10.0, (0, 2): 0.0, (7, 1): 0.0, (7, 4): 0.0, (7, 2): 0.0}
+
+
+def test_scalers(spark):
+    row = lambda i, x: (i, x, x, x, 5.0)
+    df = spark.createDataFrame([row(1, 1.0), row(2, 3.0)], "specimen_id long, sepal_length double, sepal_width double, petal_length double, petal_width double")
+    first = lambda **how: [(r[1], r[4]) for r in specimens.standardized(df, **how).orderBy("specimen_id").collect()]
+    assert first(population=True) == [(-1.0, 0.0), (1.0, 0.0)]
+    assert first(centre=False) == [(pytest.approx(1 / 2**0.5), 0.0), (pytest.approx(3 / 2**0.5), 0.0)]
+
+
+def test_segments_on_principal_axes(spark, sf001):
+    rows = specimens.specimen_segmentation(spark, sf001, k=2, axes=3).collect()
+    assert len(rows) == specimens.complete_rows(spark, sf001).count()
+    assert {r.cluster for r in rows} == {0, 1}
+    mean = lambda c: sum(r.x for r in rows if r.cluster == c) / sum(r.cluster == c for r in rows)
+    assert mean(0) < mean(1)
+
+
+def test_csv_and_line_readers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n2,\n")
+    path = str(tmp_path / "a.csv")
+    assert [tuple(r) for r in read_csv(spark, path, "id int, name string").collect()] == [(1, "x"), (2, None)]
+    assert dict(read_csv(spark, path, infer=True).dtypes) == {"id": "int", "name": "string"}
+    assert [r.value for r in read_lines(spark, path).collect()] == ["id,name", "1,x", "2,"]
+
+
+def test_reported_errors_and_counts(spark, sf001):
+    fit = retail.fit_monthly_volume_model(spark, sf001)
+    errors = [(r.total_amount - r.prediction) ** 2 for r in fit.predictions.collect() if r.split == "test"]
+    assert fit.metrics["rmse"] == pytest.approx((sum(errors) / len(errors)) ** 0.5)
+    fit = specimens.fit_classification(spark, sf001)
+    pairs = Counter((r.species, r.predicted_species) for r in fit.predictions.collect())
+    assert {(r["label"], r["prediction"]): r["count"] for r in fit.metrics["confusion"]} == pairs
+
+
+def test_stemming_summary(spark, tmp_out):
+    items = [(1, "en", "walks walked Walking cat"), (2, "de", "walks")]
+    _save(spark, tmp_out, "news_items", items, "item_id long, lang string, body string")
+    stems = {"walks": ("walk", "walk"), "walked": ("walked", "walk"), "walking": ("walking", "walk"), "cat": ("cat", "cat")}
+    rules = [("en_light", 1, "s", "", 2), ("en_heavy", 1, "s", "", 2), ("en_heavy", 2, "ing", "", 2), ("en_heavy", 2, "ed", "", 2)]
+    _save(spark, tmp_out, "suffix_rules", rules, "ruleset string, step int, suffix string, replacement string, min_stem int")
+    assert {r.word: (r.stem_light, r.stem_heavy) for r in news.compare_stemmings(spark, tmp_out).collect()} == stems
+    assert tuple(news.stemming_summary(spark, tmp_out).first()) == (4, 4, 2)

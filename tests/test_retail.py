@@ -33,6 +33,12 @@ def test_pagerank_reaches_fixed_point(spark, sf001):
     assert_same_rows(R.customer_product_pagerank(spark, sf001), sf001, R.CUSTOMER_PRODUCT_PAGERANK_FIXED_POINT_SQL, digits=12, rel_tol=1e-4)
 
 
+def test_purchase_graph_is_ranked_after_one_round(spark, sf001):
+    edges = R.retail_directed_edges(spark, sf001)
+    one, all_rounds = ({r.vertex: r.pagerank for r in pagerank(edges, max_iter=n).collect()} for n in (1, 100))
+    assert one == pytest.approx(all_rounds)
+
+
 def _transactions(spark):
     # made-up transactions for the test
     rows = [(1, "C1", "P1", 100.0, "NY"), (2, "C2", "P2", 200.0, "CA"), (3, "C3", "P3", 150.0, "TX"), (4, "C1", "P2", 300.0, "NY"), (5, "C2", "P3", 120.0, "CA")]

@@ -58,6 +58,14 @@ def test_sequence_model_and_forecast(spark, sf001):
     assert all(grid[(r.site, r.step)] == r.ts for r in fc)
 
 
+def test_kept_model_gives_the_same_forecast(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    T.traffic_sequence_model(spark, sf001, path)
+    kept = {(r.site, r.step): r.forecast_total for r in T.traffic_forecast(spark, sf001, path).collect()}
+    fresh = {(r.site, r.step): r.forecast_total for r in T.traffic_forecast(spark, sf001).collect()}
+    assert kept == pytest.approx(fresh)
+
+
 def test_level_by_hour_beats_majority(spark, sf001):
     fit = T.fit_level_by_hour(spark, sf001)
     preds = fit.predictions
