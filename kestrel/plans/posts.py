@@ -146,12 +146,17 @@ def hashed_term_frequencies(spark: SparkSession, root: str, buckets: int = HASH_
     """
     kept = remove_stopwords(spark, root).filter(F.col("kept").isNotNull())
     b = hashed_buckets(F.filter("kept", lambda t: t != ""), buckets)
-    kept = kept.withColumn("b", b).withColumn("idx", F.array_sort(F.array_distinct("b")))
+    n = F.size("b")
+    # Equal buckets are neighbours once sorted; a count is the distance between two starts.
+    places = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    starts = F.filter(places, lambda i: (i == 0) | (F.get("b", i) != F.get("b", i - 1)))
+    kept = kept.withColumn("b", F.array_sort(b)).withColumn("starts", starts)
+    ends = F.when(n > 0, F.concat(F.slice("starts", 2, F.size("starts")), F.array(n))).otherwise(F.col("starts"))
     return kept.select(
         "post_id",
-        F.size("b").cast("int").alias("n_terms"),
-        F.col("idx").alias("indices"),
-        F.transform("idx", lambda i: F.size(F.filter("b", lambda x: x == i)).cast("double")).alias("values"),
+        n.cast("int").alias("n_terms"),
+        F.transform("starts", lambda i: F.get("b", i)).alias("indices"),
+        F.zip_with("starts", ends, lambda a, z: (z - a).cast("double")).alias("values"),
     )
 
 
