@@ -10,6 +10,8 @@ length and looks up their places.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -19,59 +21,59 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import read_table
 
 CAPACITY = 2048
 END = (0).to_bytes(4, "little")
-# Words whose ids a worker remembers; beyond it the memory starts afresh.
+# Words after which a worker forgets those it has not met since it last did so.
 KNOWN_WORDS = 100_000
+# Words that normalising leaves as they are, and marks that are tokens apart from the letters before them.
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
+MARKS = b"!#$%&*+,-./:;=?@^_~)]}\""
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds:
-    """Token ids of texts under a tokenizer that never joins across white space, as little-endian 32-bit bytes.
+class WordIds(dict[bytes, bytes]):
+    """Token ids of words under a tokenizer that never joins across white space, as little-endian 32-bit bytes.
 
     Such a tokenizer gives a text the ids of its white-space separated parts in turn, so each part is encoded
-    once and remembered.
+    when it is first met, and remembered.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
-        self.last = np.zeros(max(ends, default=0) + 1, bool)
-        self.last[ends] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode words of letters only in one go, and cut the ids where words end."""
-        ids = np.frombuffer(self._encode([" ".join(words)])[0], "<u4")
-        ends = np.flatnonzero(self.last[np.minimum(ids, len(self.last) - 1)]) + 1
-        if len(ends) != len(words):  # a letter that the tokenizer takes apart
-            return self._encode(words)
-        data, ends = ids.tobytes(), (4 * ends).tolist()
-        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        self.model = self.tokenizer.model
+        self.older: dict[bytes, bytes] = {}
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {i: spell(chr(i))[0][0] for i in range(0xDF, 0x100)}
+
+    def whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, part: bytes) -> bytes:
+        if len(self) > KNOWN_WORDS:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(part)
+        if ids is None:
+            head = part.rstrip(MARKS)
+            if len(head) < len(part) and head[-1:].isalpha():  # "word.$" is "word" and ".$"
+                ids = self[head] + self[part[len(head):]]
+            elif LETTERS.fullmatch(word := part.decode()):
+                tokens = self.model.tokenize(word.translate(self.spelling))
+                ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            else:
+                ids = self.whole(word)
+        self[part] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
         # Special tokens are spelt in lower case: a text that may hold one is encoded as it stands.
-        words = [None if "<|" in t else t.encode().lower().split() for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = {w for ws in words if ws for w in ws} - self.known.keys()
-        # "word." is "word" and "."; this leaves fewer different parts to encode.
-        cut = {w for w in new if w[-1:] in b".," and w[-2:-1].isalnum()}
-        plain = [w.decode() for w in ((new - cut) | {w[:-1] for w in cut} | {b".", b","}) - self.known.keys()]
-        words_only, others = [w for w in plain if w.isalpha()], [w for w in plain if not w.isalpha()]
-        for part, ids in ((words_only, self._encode_words), (others, self._encode)):
-            self.known.update(zip((w.encode() for w in part), ids(part), strict=True))
-        self.known.update({w: self.known[w[:-1]] + self.known[w[-1:]] for w in cut})
-        for text, ws in zip(texts, words, strict=True):
-            yield self._encode([text])[0] if ws is None else b"".join(map(self.known.__getitem__, ws))
+        return self.whole(text) if "<|" in text else b"".join(map(self.__getitem__, text.encode().lower().split()))
 
 
 @lru_cache(maxsize=2)
@@ -95,9 +97,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 rows = []
-                texts = [t or "" for t in part["text"].to_pylist()]
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
-                    ids += END
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
+                    ids = encoder.encode(text or "") + END
                     for i, at in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[at: at + 4 * capacity]
                         row = (doc_id, i, at // 4, len(cut) // 4, zlib.crc32(cut))
