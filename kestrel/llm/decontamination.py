@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import runs, shingle_sets, window_hashes, word_hashes
+from kestrel.llm.words import narrow_batches, runs, shingle_sets, window_hashes, word_hashes
 from kestrel.sources.tables import read_table
 
 SIZE = 5
@@ -105,6 +105,7 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                     "share": pa.array([n / len(known.sets[k]) for _, k, n in found], pa.float64()),
                 })
 
+        narrow_batches(docs.sparkSession)
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
     blocks = item_blocks(items)
@@ -119,6 +120,7 @@ def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
             for batch in batches:
                 yield batch.filter(pa.array([next(block.value.inside(s), None) is None for s in _document_shingles(batch["text"])], pa.bool_()))
 
+        narrow_batches(docs.sparkSession)
         return docs.mapInArrow(run, docs.schema)
 
     return reduce(clean, item_blocks(items), docs)

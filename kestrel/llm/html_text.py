@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.words import narrow_batches
 from kestrel.session import broadcast_if_small, checkpoint_dir
 from kestrel.sources.tables import read_table
 
@@ -178,6 +179,7 @@ def template_subtrees(pages: DataFrame) -> DataFrame:
             yield pa.record_batch({"host": pa.array(hosts, pa.string()), "name": pa.array(names, pa.int64()), "content": pa.array(contents, pa.int64())})
 
     checkpoint_dir(pages.sparkSession)
+    narrow_batches(pages.sparkSession)
     seen = pages.select("host", "html").mapInArrow(run, "host string, name long, content long").distinct()
     counts = seen.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES).checkpoint()
     total = counts.where("name = 0").select("host", F.col("pages").alias("total"))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import runs
+from kestrel.llm.words import narrow_batches, runs
 from kestrel.sources.tables import read_table
 
 WINDOW = 256
@@ -169,6 +169,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
             names, score = predict(network, batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": pa.array(score)})
 
+    narrow_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
@@ -179,6 +180,7 @@ def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(predict(network, batch["text"])[0] != UNKNOWN, pa.bool_()))
 
+    narrow_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
 
 

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.words import narrow_batches
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import read_table
 
@@ -62,6 +63,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line) for every line, numbered from 0, that a document with a larger id keeps instead."""
     checkpoint_dir(docs.sparkSession)
+    narrow_batches(docs.sparkSession)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), "text").dropna().mapInArrow(_line_rows, "hi long, lo long, doc_id long, line int")
     # All lines of one document with one key stay in one partition; documents with a key may take several.

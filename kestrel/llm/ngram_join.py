@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.words import mix, shingle_sets
+from kestrel.llm.words import mix, narrow_batches, shingle_sets
 from kestrel.session import broadcast_if_small, checkpoint_dir
 from kestrel.sources.tables import read_table
 
@@ -269,6 +269,7 @@ def linked_documents(docs: DataFrame, size: int = 5) -> DataFrame:
     Repeated rows are each returned.  Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
+    narrow_batches(docs.sparkSession)
     classes = shingle_classes(docs, size).checkpoint()
     groups = linked_classes(docs, classes, size).withColumnRenamed("id", "set_id")
     placed = classes.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

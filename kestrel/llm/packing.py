@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from kestrel.llm.words import narrow_batches
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import read_table
 
@@ -190,6 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     Rows may repeat and doc_id may be null; each row is packed.  No rows give no pieces.
     """
     checkpoint_dir(docs.sparkSession)
+    narrow_batches(docs.sparkSession)
     return pack_pieces(token_pieces(docs, tokenizer, capacity).checkpoint(), capacity)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import mix, runs, window_hashes, word_hashes
+from kestrel.llm.words import mix, narrow_batches, runs, window_hashes, word_hashes
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import read_table
 
@@ -145,6 +145,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     null text counts as empty.  Repeated rows are each other's elsewhere.
     """
     checkpoint_dir(docs.sparkSession)
+    narrow_batches(docs.sparkSession)
     fields = [f for f in docs.schema if f.name not in ("words_before", "words_dropped")]
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(*[text.alias("text") if f.name == "text" else F.col(f"`{f.name}`") for f in fields], F.xxhash64("doc_id", text).alias("__text_id"))

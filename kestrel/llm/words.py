@@ -11,7 +11,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+# Texts handed to Python at a time.  Whole texts are wide rows, and workers keep the room that a batch once took.
+BATCH_ROWS = "1000"
 WORD = r"[^\x20\x09-\x0D]+"
 # Texts are hashed in runs of about this many bytes, so that the work arrays stay small.
 RUN_BYTES = 1 << 20
@@ -27,6 +30,13 @@ _LOWER[ord("A"): ord("Z") + 1] += 32
 _BYTE = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 
 
+def narrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of BATCH_ROWS, unless the session has a batch size of its own."""
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if size not in spark.conf.getAll:
+        spark.conf.set(size, BATCH_ROWS)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(STEP)
