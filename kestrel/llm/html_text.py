@@ -45,12 +45,16 @@ SCOPE = frozenset("ul ol dl table select article section div body".split())
 
 
 class Element:
-    """An element with its marks and its parts: texts and elements in page order."""
+    """An element with its marks and its parts: texts and elements in page order.
 
-    __slots__ = ("tag", "names", "parts")
+    ``labels`` are its class, id and role names as written, ``names`` the single words of them.
+    """
+
+    __slots__ = ("tag", "labels", "names", "parts")
 
-    def __init__(self, tag: str, names: frozenset[str] = frozenset()) -> None:
-        self.tag, self.names, self.parts = tag, names, []
+    def __init__(self, tag: str, labels: frozenset[str] = frozenset()) -> None:
+        self.tag, self.labels, self.parts = tag, labels, []
+        self.names = frozenset(re.split(r"[^a-z0-9]+", " ".join(labels))) if labels else labels
 
     def subtrees(self) -> Iterator[tuple[Element, int]]:
         """Every element with text below it and the hash of its whole subtree, inner ones first.
@@ -90,8 +94,7 @@ class PageParser(HTMLParser):
             self._close({"p"}, SCOPE)
         if tag in ENDS:
             self._close(ENDS[tag], SCOPE)
-        names = frozenset(re.split(r"[^a-z0-9]+", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower())) if attrs else frozenset()
-        element = Element(tag, names)
+        element = Element(tag, frozenset(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()))
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -127,17 +130,19 @@ def _aside(element: Element) -> bool:
 
 
 def _articles(root: Element) -> list[Element]:
-    """The outermost article elements, else main ones, else the page."""
+    """The outermost article elements, else the outermost main ones, else the page."""
     found: dict[str, list[Element]] = {"article": [], "main": []}
-    stack = [root]
+    stack = [(root, False)]
     while stack:
-        element = stack.pop()
-        kind = "article" if element.tag == "article" else "main" if element.tag == "main" or "main" in element.names and element.tag == "div" else ""
-        if kind:
-            found[kind].append(element)
-        if kind != "article":
-            stack += [p for p in reversed(element.parts) if isinstance(p, Element) and not _aside(p)]
-    return found["article"] or found["main"][:1] or [root]
+        element, inside = stack.pop()
+        if element.tag == "article":
+            found["article"].append(element)
+            continue
+        if not inside and (element.tag == "main" or element.tag == "div" and "main" in element.labels):
+            found["main"].append(element)
+            inside = True
+        stack += [(p, inside) for p in reversed(element.parts) if isinstance(p, Element) and not _aside(p)]
+    return found["article"] or found["main"] or [root]
 
 
 def main_text(root: Element, template: set[int]) -> str:

@@ -14,6 +14,13 @@ def test_article_text(spark):
     assert got == {i: f"Story {i} is <new> today\nSecond part {i}" for i in range(6)} | {6: "", 7: "", 8: "Story 1 is <new> today\nSecond part 1", 9: "One\ntail"}
 
 
+def test_pages_without_article_keep_all_main_parts():
+    text = lambda html: html_text.main_text(html_text.parse(html), set())
+    assert text("<div class='main-image'>Photo</div><div class='content'><p>Story</p></div>") == "Photo\nStory"
+    assert text("<div class='main-top'>One</div><div class='main-body'>Two</div>") == "One\nTwo"
+    assert text("<p>Before</p><main>One<div id='main'>inner</div></main><div class='wide main'>Two</div>") == "One\ninner\nTwo"
+
+
 def test_deeply_nested_page():
     assert html_text.main_text(html_text.parse("<div>" * 50_000 + "deep"), {1}) == "deep"
 
