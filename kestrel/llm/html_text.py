@@ -37,6 +37,14 @@ ASIDE_NAMES = frozenset(
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "related reply replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Within an article or main element a single word says little, as in share-price, so there only whole names count.
+ASIDE_LABELS = ASIDE_NAMES | frozenset(
+    "ad-box ad-container ad-slot author-box comment-form comment-list comments-area comments-section cookie-banner cookie-notice newsletter-form "
+    "newsletter-signup related-articles related-content related-links related-posts related-stories share-bar share-buttons share-links "
+    "sharing-buttons social-buttons social-links social-share".split()
+)
+# Ids of these are often made from a heading's text, so they do not say what the element is for.
+HEADED = frozenset("a dt h1 h2 h3 h4 h5 h6 li p section span".split())
 # Within an article only these can be template: a paragraph that many articles quote is still their text.
 CONTAINERS = frozenset("address details div dl figure ol section table ul".split())
 # An opening tag ends an open element of these kinds, as their end tags may be left out.
@@ -47,14 +55,13 @@ SCOPE = frozenset("ul ol dl table select article section div body".split())
 class Element:
     """An element with its marks and its parts: texts and elements in page order.
 
-    ``labels`` are its class, id and role names as written, ``names`` the single words of them.
+    ``labels`` are its class and role names as written, and ``anchor`` is its id.
     """
 
-    __slots__ = ("tag", "labels", "names", "parts")
+    __slots__ = ("tag", "labels", "anchor", "parts")
 
-    def __init__(self, tag: str, labels: frozenset[str] = frozenset()) -> None:
-        self.tag, self.labels, self.parts = tag, labels, []
-        self.names = frozenset(re.split(r"[^a-z0-9]+", " ".join(labels))) if labels else labels
+    def __init__(self, tag: str, labels: frozenset[str] = frozenset(), anchor: str = "") -> None:
+        self.tag, self.labels, self.anchor, self.parts = tag, labels, anchor, []
 
     def subtrees(self) -> Iterator[tuple[Element, int]]:
         """Every element with text below it and the hash of its whole subtree, inner ones first.
@@ -94,7 +101,8 @@ class PageParser(HTMLParser):
             self._close({"p"}, SCOPE)
         if tag in ENDS:
             self._close(ENDS[tag], SCOPE)
-        element = Element(tag, frozenset(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()))
+        labels = frozenset(" ".join(v for k, v in attrs if v and k in ("class", "role")).lower().split())
+        element = Element(tag, labels, next((v.strip().lower() for k, v in attrs if v and k == "id"), ""))
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -125,8 +133,17 @@ def parse(html: str) -> Element:
     return parser.root
 
 
-def _aside(element: Element) -> bool:
-    return element.tag in ASIDE or element.tag not in ("html", "body", "main", "article") and not ASIDE_NAMES.isdisjoint(element.names)
+def _aside(element: Element, inside: bool) -> bool:
+    """Whether the element is no article text; ``inside`` an article or main element only whole names tell."""
+    if element.tag in ASIDE:
+        return True
+    if element.tag in ("html", "body", "main", "article") or not (element.labels or element.anchor):
+        return False
+    headed = element.tag in HEADED or "section" in element.labels
+    if inside:
+        return any(x.replace("_", "-") in ASIDE_LABELS for x in (*element.labels, "" if headed else element.anchor))
+    words = re.split(r"[^a-z0-9]+", " ".join((*element.labels, "" if headed else element.anchor)))
+    return not ASIDE_NAMES.isdisjoint(words) or element.tag == "section" and element.anchor in ASIDE_LABELS
 
 
 def _articles(root: Element) -> list[Element]:
@@ -138,10 +155,10 @@ def _articles(root: Element) -> list[Element]:
         if element.tag == "article":
             found["article"].append(element)
             continue
-        if not inside and (element.tag == "main" or element.tag == "div" and "main" in element.labels):
+        if not inside and (element.tag == "main" or element.tag == "div" and ("main" in element.labels or element.anchor == "main")):
             found["main"].append(element)
             inside = True
-        stack += [(p, inside) for p in reversed(element.parts) if isinstance(p, Element) and not _aside(p)]
+        stack += [(p, inside) for p in reversed(element.parts) if isinstance(p, Element) and not _aside(p, inside)]
     return found["article"] or found["main"] or [root]
 
 
@@ -159,7 +176,7 @@ def main_text(root: Element, template: set[int]) -> str:
                 blocks[-1].append(part)
             elif part.tag == "br":
                 blocks[-1].append(" ")
-            elif part is article or not _aside(part) and not (id(part) in drop and part.tag in (CONTAINERS if article.tag == "article" else BLOCKS)):
+            elif part is article or not _aside(part, article is not root) and not (id(part) in drop and part.tag in (CONTAINERS if article.tag == "article" else BLOCKS)):
                 edge = [None] if part.tag in BLOCKS else []
                 stack += edge + part.parts[::-1] + edge
     return "\n".join(text for block in blocks if (text := " ".join("".join(block).split())))

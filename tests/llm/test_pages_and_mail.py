@@ -21,6 +21,15 @@ def test_pages_without_article_keep_all_main_parts():
     assert text("<p>Before</p><main>One<div id='main'>inner</div></main><div class='wide main'>Two</div>") == "One\ninner\nTwo"
 
 
+def test_names_within_an_article():
+    text = lambda html: html_text.main_text(html_text.parse(html), set())
+    kept = "<section id='related-work'>Work</section><h2 id='search'>Search</h2><div class='share-price'>Price</div><div class='section' id='notices'>Law</div>"
+    noise = "<div class='share'>no</div><div class='wide related-posts'>no</div><div id='comments'>no</div><div role='search'>no</div>"
+    for tag in ("article", "main"):
+        assert text(f"<{tag}>{kept}{noise}</{tag}>") == "Work\nSearch\nPrice\nLaw"
+    assert text("<h2 id='search-results'>Results</h2><div class='ad-box'>no</div><section id='comments'>no</section>") == "Results"
+
+
 def test_deeply_nested_page():
     assert html_text.main_text(html_text.parse("<div>" * 50_000 + "deep"), {1}) == "deep"
 
