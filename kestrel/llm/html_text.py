@@ -20,8 +20,10 @@ from kestrel.llm.words import narrow_batches
 from kestrel.session import broadcast_if_small, checkpoint_dir
 from kestrel.sources.tables import read_table
 
-# A subtree is template if it is on this many different pages of the host, and on this share of them.
+# A subtree is template if it is on this many different pages of the host.
 MIN_PAGES = 4
+# Single blocks of fewer words, such as headings and table cells, recur by chance on a large host.  They must also be on this share of its pages.
+PHRASE = 4
 MIN_SHARE = 0.3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -63,29 +65,29 @@ class Element:
     def __init__(self, tag: str, labels: frozenset[str] = frozenset(), anchor: str = "") -> None:
         self.tag, self.labels, self.anchor, self.parts = tag, labels, anchor, []
 
-    def subtrees(self) -> Iterator[tuple[Element, int]]:
-        """Every element with text below it and the hash of its whole subtree, inner ones first.
+    def subtrees(self) -> Iterator[tuple[Element, int, int]]:
+        """Every element with text below it, the hash of its whole subtree and its number of words, inner ones first.
 
         Walks with a stack of its own, as pages may nest deeper than Python calls can.
         """
-        stack = [(self, iter(self.parts), xxhash.xxh3_64(self.tag), [False])]
+        stack = [(self, iter(self.parts), xxhash.xxh3_64(self.tag), [0])]
         while stack:
-            element, parts, state, has_text = stack[-1]
+            element, parts, state, count = stack[-1]
             for part in parts:
                 if isinstance(part, Element):
-                    stack.append((part, iter(part.parts), xxhash.xxh3_64(part.tag), [False]))
+                    stack.append((part, iter(part.parts), xxhash.xxh3_64(part.tag), [0]))
                     break
-                if text := " ".join(part.split()):
-                    has_text[0] = True
-                    state.update("\0" + text)
+                if words := part.split():
+                    count[0] += len(words)
+                    state.update("\0" + " ".join(words))
             else:
                 stack.pop()
                 name = state.intdigest() >> 1
                 if stack:
                     stack[-1][2].update(name.to_bytes(8))
-                    stack[-1][3][0] |= has_text[0]
-                if has_text[0]:
-                    yield element, name
+                    stack[-1][3][0] += count[0]
+                if count[0]:
+                    yield element, name, count[0]
 
 
 class PageParser(HTMLParser):
@@ -162,9 +164,12 @@ def _articles(root: Element) -> list[Element]:
     return found["article"] or found["main"] or [root]
 
 
-def main_text(root: Element, template: set[int]) -> str:
-    """Text of the article by blocks, one a line, without template subtrees and parts that are no article."""
-    drop = {id(e) for e, name in root.subtrees() if name in template} if template else set()
+def main_text(root: Element, template: set[int], removable: set[int] | None = None) -> str:
+    """Text of the article by blocks, one a line, without template subtrees and parts that are no article.
+
+    ``removable`` receives the id() of each element met that would go if it were template.
+    """
+    drop = {id(e) for e, name, _ in root.subtrees() if name in template} if template else set()
     blocks: list[list[str]] = [[]]
     for article in _articles(root):
         stack: list[Element | str | None] = [None, article]
@@ -176,37 +181,47 @@ def main_text(root: Element, template: set[int]) -> str:
                 blocks[-1].append(part)
             elif part.tag == "br":
                 blocks[-1].append(" ")
-            elif part is article or not _aside(part, article is not root) and not (id(part) in drop and part.tag in (CONTAINERS if article.tag == "article" else BLOCKS)):
+            elif part is article or not _aside(part, article is not root):
+                if part is not article and part.tag in (CONTAINERS if article.tag == "article" else BLOCKS):
+                    if id(part) in drop:
+                        continue
+                    if removable is not None:
+                        removable.add(id(part))
                 edge = [None] if part.tag in BLOCKS else []
                 stack += edge + part.parts[::-1] + edge
     return "\n".join(text for block in blocks if (text := " ".join("".join(block).split())))
 
 
 def template_subtrees(pages: DataFrame) -> DataFrame:
-    """(host, subtrees): the hashes of each host's template, from (host, html).
+    """(page, subtrees): the hashes of the template subtrees in the text of each page, from (page, host, html).
 
     Pages with the same text count as one, so an article that the host shows at many addresses is no template.
+    Pages without template are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, contents, names = [], [], []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                root = parse(html or "")
-                content = xxhash.xxh3_64_intdigest(main_text(root, set())) >> 1
-                found = {name for _, name in root.subtrees()} | {0}  # 0 stands for the page
-                hosts += [host] * len(found)
-                contents += [content] * len(found)
-                names += found
-            yield pa.record_batch({"host": pa.array(hosts, pa.string()), "name": pa.array(names, pa.int64()), "content": pa.array(contents, pa.int64())})
-
+            rows = []
+            for page, host, html in zip(*(batch[k].to_pylist() for k in ("page", "host", "html")), strict=True):
+                root, removable = parse(html or ""), set()
+                content = xxhash.xxh3_64_intdigest(main_text(root, set(), removable)) >> 1
+                found = {0: (False, False)}  # 0 stands for the page
+                for element, name, words in root.subtrees():
+                    if element.tag in BLOCKS:
+                        found[name] = (words < PHRASE and element.tag not in CONTAINERS, id(element) in removable or found.get(name, (0, False))[1])
+                rows += [(page, host, content, name, *marks) for name, marks in found.items()]
+            columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, schema.types, strict=True)], schema=schema)
+
+    schema = pa.schema([("page", pa.int64()), ("host", pa.int64()), ("content", pa.int64()), ("name", pa.int64()), ("phrase", pa.bool_()), ("removable", pa.bool_())])
     checkpoint_dir(pages.sparkSession)
     narrow_batches(pages.sparkSession)
-    seen = pages.select("host", "html").mapInArrow(run, "host string, name long, content long").distinct()
-    counts = seen.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES).checkpoint()
+    seen = pages.select("page", F.xxhash64("host").alias("host"), "html").mapInArrow(run, "page long, host long, content long, name long, phrase boolean, removable boolean").checkpoint()
+    different = seen.select("host", "name", "phrase", "content").distinct()
+    counts = different.groupBy("host", "name", "phrase").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES).checkpoint()
     total = counts.where("name = 0").select("host", F.col("pages").alias("total"))
-    # At most 1 / MIN_SHARE times as many subtrees as a page has can be on that share of the pages.
-    return counts.where("name != 0").join(total, "host").where(F.col("pages") >= MIN_SHARE * F.col("total")).groupBy("host").agg(F.collect_list("name").alias("subtrees"))
+    template = counts.where("name != 0").join(total, "host").where(~F.col("phrase") | (F.col("pages") >= MIN_SHARE * F.col("total"))).select("host", "name")
+    return seen.where("removable").join(broadcast_if_small(template), ["host", "name"], "left_semi").groupBy("page").agg(F.collect_set("name").alias("subtrees"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -215,15 +230,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     A null or empty page gives an empty text.  Pages without a host in their address share one.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    pages = pages.select("page_id", "url", "html", host.alias("host")).withColumn("page", F.xxhash64("host", "html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(parse(html or ""), set(names or ())) for html, names in zip(batch["html"].to_pylist(), batch["subtrees"].to_pylist(), strict=True)]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
-    # Templates take little room, so the pages themselves normally stay where they are.
-    kept = pages.join(broadcast_if_small(template_subtrees(pages).checkpoint()), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "subtrees")
+    # Only pages with template in their text have a row to join, so the pages themselves often stay where they are.
+    kept = pages.join(broadcast_if_small(template_subtrees(pages).checkpoint()), "page", "left").select(F.col("page_id").cast("long"), "url", "html", "subtrees")
     return kept.mapInArrow(run, "page_id long, url string, text string")
 
 

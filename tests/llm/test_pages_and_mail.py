@@ -14,6 +14,13 @@ def test_article_text(spark):
     assert got == {i: f"Story {i} is <new> today\nSecond part {i}" for i in range(6)} | {6: "", 7: "", 8: "Story 1 is <new> today\nSecond part 1", 9: "One\ntail"}
 
 
+def test_template_of_a_large_host(spark):
+    box = lambda i: "<div><p>Our shop is closed on all holidays.</p></div>" if i % 10 == 0 else ""
+    rows = [(i, f"http://example.org/{i}", f"<body>{box(i)}<h2>Results</h2><p>Story {i} is new today</p>{'<h3>Sources</h3>' * (i % 10 == 1)}") for i in range(50)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i} is new today" + "\nSources" * (i % 10 == 1) for i in range(50)}
+
+
 def test_pages_without_article_keep_all_main_parts():
     text = lambda html: html_text.main_text(html_text.parse(html), set())
     assert text("<div class='main-image'>Photo</div><div class='content'><p>Story</p></div>") == "Photo\nStory"
