@@ -23,8 +23,8 @@ from kestrel.sources.tables import read_table
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Candidates for the token ratio: unbroken strings of letters and digits, as keys are written.
-STRING = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=.@-])")
+# Candidates for the token ratio: the longest runs of characters that keys are written in, whatever stands beside them.
+STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Hexadecimal digests by length (MD5, SHA-1, SHA-2), UUIDs, and identifiers made of words and numbers.
 KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:[a-z]+|[0-9]+)(?:[-_/=](?:[a-z]+|[0-9]+))*)", re.IGNORECASE)
 # Characters a token below which a string counts as random.

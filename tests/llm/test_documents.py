@@ -140,6 +140,19 @@ def test_secrets(spark):
     assert got[3] == got[4] == []
 
 
+def _random_strings(text: str) -> list[str]:
+    known = secrets.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return [text[a:b] for a, kind, b in secrets.secret_spans(text, known) if secrets.KINDS[kind] == "random"]
+
+
+def test_secrets_beside_punctuation():
+    # All credentials are made up.
+    key, other = "zQ7xK2vR9pLm4TnW8sYd3GhJ", "Xw93kfPqZ7vbN2mRt6LcYh5D"
+    assert _random_strings(f"The key is {key}.") == [key]
+    assert _random_strings(f"db://user:{key}@host.example.org") == [key]
+    assert _random_strings(f"{key}.{other}") == [key, other]
+
+
 def test_fingerprints_estimate_likeness(docs, rows):
     df = fingerprints.with_fingerprint(docs.where("text IS NOT NULL"), "text", "f").select("doc_id", "text", "f").orderBy("n").collect()
     by_text = defaultdict(set)
