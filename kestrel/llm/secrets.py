@@ -1,8 +1,8 @@
 """Search for credentials in texts: known forms, and strings that a tokenizer finds hard to spell.
 
 A vocabulary learned from ordinary text spells words, names and paths with few tokens.  Random strings need a
-token for every two characters or so.  That ratio exposes keys of unknown form, once digests and identifiers,
-which look as random but are no secrets, are set aside.
+token for every two characters or so.  That ratio exposes keys of unknown form, once digests and UUIDs, which
+look as random but are no secrets, are set aside.
 """
 
 from __future__ import annotations
@@ -25,8 +25,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Candidates for the token ratio: the longest runs of characters that keys are written in, whatever stands beside them.
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Hexadecimal digests by length (MD5, SHA-1, SHA-2), UUIDs, and identifiers made of words and numbers.
-KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:[a-z]+|[0-9]+)(?:[-_/=](?:[a-z]+|[0-9]+))*)", re.IGNORECASE)
+# Hexadecimal digests by length (MD5, SHA-1, SHA-2), UUIDs and dates, alone or as a part of a path.
+KNOWN = re.compile(
+    r"(?<![^/])(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+    r"|[12][0-9]{3}[-_/][01][0-9][-_/][0-3][0-9](?:[-_/][0-9]{2}){0,3})(?![^/])",
+    re.IGNORECASE,
+)
+SEPARATORS = re.compile(r"[+/_=-]+")
 # Characters a token below which a string counts as random.
 RATIO = 2.2
 KINDS = ("assign", "access", "hex", "random")
@@ -41,15 +46,26 @@ def vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _random_parts(string: str, tokens: tiktoken.Encoding) -> Iterator[tuple[int, int]]:
+    """(start, end) of what is left of the string between known forms, where it is long and hard to spell."""
+    known = [x for m in KNOWN.finditer(string) for x in m.span()]
+    for start, end in zip([0, *known[1::2]], [*known[::2], len(string)], strict=True):
+        if end - start >= 20:
+            # Separators cost a token each and say nothing, so only the groups between them count.
+            groups = SEPARATORS.sub(" ", string[start:end]).strip()
+            if len(groups) - groups.count(" ") < RATIO * len(tokens.encode_ordinary(groups)):
+                yield start, end
+
+
 def secret_spans(text: str, tokens: tiktoken.Encoding) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every span, in code points, sorted; kind indexes KINDS."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in STRING.finditer(text):
-        if not KNOWN.fullmatch(m[0]) and len(m[0]) < RATIO * len(tokens.encode_ordinary(m[0])):
-            if not any(start < m.end() and m.start() < end for start, _, end in found):
-                found.append((m.start(), 3, m.end()))
+        for a, b in _random_parts(m[0], tokens):
+            if not any(start < m.start() + b and m.start() + a < end for start, _, end in found):
+                found.append((m.start() + a, 3, m.start() + b))
     return sorted(found)
 
 

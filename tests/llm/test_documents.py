@@ -153,6 +153,14 @@ def test_secrets_beside_punctuation():
     assert _random_strings(f"{key}.{other}") == [key, other]
 
 
+def test_secrets_without_digits_or_in_groups():
+    # All credentials are made up.
+    for key in ("qzxkvjwpmrtbnhgfdlcs", "abkq-efzh-ijxl-mnwp-qrvt", "QZXK_7741_VJWP_0932_MRTB"):
+        assert _random_strings(f"use {key} here") == [key]
+    plain = "an_ordinary_identifier_of_words SPARK_LOCAL_DIRS_CONFIG_KEY 2024-01-02-12-30-45 --------------------- D41D8CD98F00B204E9800998ECF8427E"
+    assert _random_strings(plain + " https://example.org/news/2024/01/02/some-news-story-here /items/123e4567-e89b-12d3-a456-426614174000") == []
+
+
 def test_fingerprints_estimate_likeness(docs, rows):
     df = fingerprints.with_fingerprint(docs.where("text IS NOT NULL"), "text", "f").select("doc_id", "text", "f").orderBy("n").collect()
     by_text = defaultdict(set)
