@@ -2,7 +2,7 @@
 
 A quoted line starts with one ``>`` for each level.  A passage is a run of lines of one level between blank
 lines.  What one message quotes, another one wrote: the hash of a quoted passage, normalised, meets the hash
-of the passages that messages wrote themselves.  The message quoted at level 1 is the parent, that of the
+of the passages that messages wrote themselves, in whatever folder.  The message quoted at level 1 is the parent, that of the
 deepest level the oldest one known, and the levels tell the place in the order of replies.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from kestrel.session import checkpoint_dir
 
 MARKS = r"^((?:[ \t]*>)+)"
+# All messages that hold a passage are compared with a quotation of it, if they are no more than this.
+RARE = 20
 
 
 def _level(line: str | F.Column) -> F.Column:
@@ -21,7 +23,7 @@ def _level(line: str | F.Column) -> F.Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """(message_id, folder, sent, level, at, name) of every passage; level 0 is the message's own text.
+    """(message_id, sent, level, name) of every passage; level 0 is the message's own text.
 
     ``name`` is a hash of the words of the passage without case, so a quotation may be wrapped anew.
     """
@@ -35,9 +37,9 @@ def passages(messages: DataFrame) -> DataFrame:
         F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(x.level.alias("level"), F.concat_ws(" ", F.element_at(done, -1).words, x.words).alias("words")))),
     ).otherwise(F.concat(done, F.array(x)))
     empty = F.expr("cast(array() as array<struct<level:int,words:string>>)")
-    runs = messages.select("message_id", "folder", "sent", F.aggregate(lines, empty, step).alias("runs"))
-    found = runs.select("message_id", "folder", "sent", F.posexplode("runs").alias("at", "run")).where("run.words != ''")
-    return found.select("message_id", "folder", "sent", F.col("run.level").alias("level"), "at", F.xxhash64(F.lower("run.words")).alias("name"), F.length("run.words").alias("size"))
+    runs = messages.select("message_id", "sent", F.aggregate(lines, empty, step).alias("runs"))
+    found = runs.select("message_id", "sent", F.explode("runs").alias("run")).where("run.words != ''")
+    return found.select("message_id", "sent", F.col("run.level").alias("level"), F.xxhash64(F.lower("run.words")).alias("name"))
 
 
 def own_text(text: str) -> F.Column:
@@ -47,7 +49,7 @@ def own_text(text: str) -> F.Column:
 
 
 def _to_first(links: DataFrame) -> DataFrame:
-    """Follow (folder, message_id, parent, conversation, depth) to the first message of each conversation.
+    """Follow (message_id, parent, conversation, depth) to the first message of each conversation.
 
     Mail programs may cut old quotations, so the oldest message quoted may itself quote an older one.  Every
     round doubles the reach.  Messages only quote earlier ones, so there are no circles.
@@ -55,14 +57,48 @@ def _to_first(links: DataFrame) -> DataFrame:
     checkpoint_dir(links.sparkSession)
     links = links.checkpoint()
     while True:
-        older = links.select("folder", F.col("message_id").alias("conversation"), F.col("conversation").alias("older"), F.col("depth").alias("more"))
-        if links.join(older, ["folder", "conversation"], "left_semi").isEmpty():
+        older = links.select(F.col("message_id").alias("conversation"), F.col("conversation").alias("older"), F.col("depth").alias("more"))
+        if links.join(older, "conversation", "left_semi").isEmpty():
             return links
-        links = links.join(older, ["folder", "conversation"], "left").select(
-            "folder", "message_id", "parent", F.coalesce("older", "conversation").alias("conversation"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+        links = links.join(older, "conversation", "left").select(
+            "message_id", "parent", F.coalesce("older", "conversation").alias("conversation"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
         ).checkpoint()
 
 
+def _with_whole(parts: DataFrame, *keys: str) -> DataFrame:
+    """Add to each text one part that stands for all its passages at the top level together."""
+    whole = parts.where("top").groupBy(*keys).agg(F.xxhash64(F.sort_array(F.collect_set("part"))).alias("part"), F.lit(True).alias("top"))
+    return parts.unionByName(whole).distinct()
+
+
+def _authors(messages: DataFrame) -> DataFrame:
+    """(message_id, level, author) of every level at which a message quotes a known one.
+
+    A quotation holds what its author wrote, and one level deeper what the author quoted.  So the passages of
+    both texts are compared with their levels.  Compared are all messages that hold a rare passage of the
+    quotation, and the first that wrote each passage, or just these passages together.
+    """
+    found = passages(messages).where("message_id IS NOT NULL").distinct().checkpoint()
+    part = lambda level: F.xxhash64(level, "name").alias("part")
+    held = _with_whole(found.select("message_id", "sent", part(F.col("level")), (F.col("level") == 0).alias("top")), "message_id", "sent").checkpoint()
+    levels = found.where("level > 0").groupBy("message_id").agg(F.collect_set("level").alias("levels"))
+    deep = found.where("level > 0").withColumnRenamed("level", "deep").join(levels, "message_id")
+    deep = deep.withColumn("level", F.explode(F.filter("levels", lambda x: x <= F.col("deep"))))
+    quoted = deep.select("message_id", "sent", "level", part(F.col("deep") - F.col("level")), (F.col("deep") == F.col("level")).alias("top"))
+    quoted = _with_whole(quoted, "message_id", "sent", "level").checkpoint()
+
+    holders = held.groupBy("part").agg(F.count("*").alias("n"), F.min(F.struct("sent", "message_id")).alias("by"))
+    rare = held.join(holders.where(F.col("n") <= RARE).select("part"), "part").select("part", F.struct("sent", "message_id").alias("by"))
+    pairs = quoted.where("top").join(holders.select("part", "by"), "part").unionByName(quoted.join(rare, "part"))
+    pairs = pairs.where(F.col("by") < F.struct("sent", "message_id")).select("message_id", "level", "by", F.col("by.message_id").alias("author")).distinct()
+
+    theirs = held.groupBy(F.col("message_id").alias("author")).agg(F.collect_set("part").alias("theirs"))
+    quotation = quoted.groupBy("message_id", "level").agg(F.collect_set("part").alias("parts"), F.collect_set(F.when(F.col("top"), F.col("part"))).alias("tops"))
+    scored = pairs.join(quotation, ["message_id", "level"]).join(theirs, "author").where(F.arrays_overlap("tops", "theirs"))
+    shared = F.size(F.array_intersect("parts", "theirs"))
+    return scored.groupBy("message_id", "level").agg(F.min_by("author", F.struct(F.negative(shared), "by")).alias("author"))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Return one row for every row of messages (message_id, folder, sent, text), in conversations.
 
@@ -70,19 +106,15 @@ def link_replies(messages: DataFrame) -> DataFrame:
     one that quotes nothing known), parent (the message quoted at the least level, or null), sent, and text
     without quotations.  Reading a conversation by depth and sent gives its order of replies.
 
-    Passages meet within a folder only.  Of several messages with one passage, the first sent that was written
-    before the quotation counts as its author, so a common phrase does not multiply rows.  At each level the
-    longest passage with an author decides.  Rows with a null message_id or folder are returned unlinked, and
-    repeated rows each.
+    Passages meet over all messages, as a reply and its original are often filed in different folders.  Of
+    several messages sent before the quotation, the one that shares most passages with it counts as its author,
+    and among equals the first sent.  Rows with a null message_id are returned unlinked, and repeated rows each.
     """
-    found = passages(messages).where("message_id IS NOT NULL AND folder IS NOT NULL")
-    wrote = found.where("level = 0").groupBy("folder", "name").agg(F.min(F.struct("sent", "message_id")).alias("by"))
-    quoted = found.where("level > 0").join(wrote, ["folder", "name"]).where(F.col("by") < F.struct("sent", "message_id"))
-    level = quoted.groupBy("folder", "message_id", "level").agg(F.max_by("by.message_id", F.struct("size", F.negative("at"))).alias("author"))
-    links = level.groupBy("folder", "message_id").agg(
+    checkpoint_dir(messages.sparkSession)
+    links = _authors(messages).groupBy("message_id").agg(
         F.min_by("author", "level").alias("parent"), F.max_by("author", "level").alias("conversation"), F.max("level").alias("depth"),
     )
     links = _to_first(links)
-    return messages.select("message_id", "folder", "sent", own_text("text").alias("text")).join(links, ["folder", "message_id"], "left").select(
+    return messages.select("message_id", "folder", "sent", own_text("text").alias("text")).join(links, "message_id", "left").select(
         "message_id", "folder", F.coalesce("conversation", "message_id").alias("conversation"), F.coalesce("depth", F.lit(0)).alias("depth"), "parent", "sent", "text",
     )

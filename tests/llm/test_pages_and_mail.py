@@ -48,10 +48,12 @@ def test_replies(spark):
         ("c", "f", 3, "> Yes.\n>\n> > Shall we meet on Monday?\n\nFine with me."),
         ("d", "f", 4, "> Fine with me.\nThen it is settled."),
         ("e", "g", 5, "> Fine with me.\nAnother folder."),
+        ("p", "f", 7, "Is the hall free?"), ("q", "g", 8, "Yes.\n\n> Is the hall free?"), ("r", "h", 9, "Good.\n\n> Yes.\n>\n> > Is the hall free?"),
         ("n", "f", None, None), (None, None, 6, "> Yes.\nlost"),
     ]
     got = {r.message_id: (r.conversation, r.depth, r.parent, r.text) for r in quotations.link_replies(spark.createDataFrame(rows, "message_id string, folder string, sent long, text string")).collect()}
     assert got == {
         "a": ("a", 0, None, "Shall we meet on Monday?\n\nBring the plans."), "b": ("a", 1, "a", "Yes."), "c": ("a", 2, "b", "Fine with me."),
-        "d": ("a", 3, "c", "Then it is settled."), "e": ("e", 0, None, "Another folder."), "n": ("n", 0, None, ""), None: (None, 0, None, "lost"),
+        "d": ("a", 3, "c", "Then it is settled."), "e": ("a", 3, "c", "Another folder."), "n": ("n", 0, None, ""), None: (None, 0, None, "lost"),
+        "p": ("p", 0, None, "Is the hall free?"), "q": ("p", 1, "p", "Yes."), "r": ("p", 2, "q", "Good."),
     }
