@@ -32,8 +32,10 @@ _SLOTS = 20
 class Items:
     """The shingle sets of a block of items, with the sketches that find them."""
 
-    def __init__(self, ids: list, sets: list[np.ndarray]) -> None:
+    def __init__(self, ids: list, sets: list[np.ndarray], words: list[int]) -> None:
         self.ids, self.sets = ids, sets
+        # An item of fewer words than a shingle is one window of its own length.
+        self.lengths = sorted({SIZE, *(n for n in words if n < SIZE)})
         sizes = np.array([len(s) for s in sets])
         upper = 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)
         # Of k shingles, more than n - share * n cannot all be missing from a document that holds the share.
@@ -57,12 +59,13 @@ class Items:
                 yield int(item), shared
 
 
-def _document_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+def _document_shingles(texts: pa.Array, lengths: list[int]) -> Iterator[np.ndarray]:
+    """Per row the hashes of its windows of each of these numbers of words."""
     for _, _, data, offsets in runs(texts):
         words, at = word_hashes(data, offsets, lower=True, plain=True)
-        windows = window_hashes(words, SIZE)
+        windows = [(n, window_hashes(words, n)) for n in lengths]
         for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-            yield windows[a: b - SIZE + 1] if b - a >= SIZE else window_hashes(words[a:b], b - a) if b > a else words[:0]
+            yield np.concatenate([words[:0], *(hashes[a: b - n + 1] for n, hashes in windows if b - a >= n)])
 
 
 def item_blocks(items: DataFrame) -> list[Broadcast]:
@@ -71,15 +74,16 @@ def item_blocks(items: DataFrame) -> list[Broadcast]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], SIZE, plain=True))
-            yield pa.record_batch({"item_id": batch["item_id"], "n": pa.array([len(s) for s in sets], pa.int64()), "hashes": pa.array([s.tobytes() for s in sets], pa.binary())})
+            words = [n for _, _, data, offsets in runs(batch["text"]) for n in np.diff(word_hashes(data, offsets, lower=True, plain=True)[1]).tolist()]
+            yield pa.record_batch({"item_id": batch["item_id"], "n": pa.array([len(s) for s in sets], pa.int64()), "words": pa.array(words, pa.int64()), "hashes": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    sets = items.select(F.col("item_id").cast("long"), "text").mapInArrow(run, "item_id long, n long, hashes binary").where("n > 0")
+    sets = items.select(F.col("item_id").cast("long"), "text").mapInArrow(run, "item_id long, n long, words long, hashes binary").where("n > 0")
     blocks = int((sets.agg(F.sum("n")).first()[0] or 0) // BLOCK) + 1
     out = []
     for i in range(blocks):
         rows = sets.where(F.pmod(F.xxhash64("item_id", "hashes"), F.lit(blocks)) == i).collect()
         if rows:
-            block = Items([r.item_id for r in rows], [np.frombuffer(r.hashes, np.uint64) for r in rows])
+            block = Items([r.item_id for r in rows], [np.frombuffer(r.hashes, np.uint64) for r in rows], [r.words for r in rows])
             out.append(items.sparkSession.sparkContext.broadcast(block))
     return out
 
@@ -87,8 +91,8 @@ def item_blocks(items: DataFrame) -> list[Broadcast]:
 def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Return (doc_id, item_id, shared, share) for every item that a document holds.
 
-    Shingles are five words without case and ASCII punctuation.  An item of fewer words is found only in texts
-    that consist of it.  Null and empty texts hold nothing and are held by nothing.  Repeated rows give repeated
+    Shingles are five words without case and ASCII punctuation.  An item of fewer words is found
+    wherever all its words follow each other.  Null and empty texts hold nothing and are held by nothing.  Repeated rows give repeated
     pairs; null ids stay null.
     """
     schema = "doc_id long, item_id long, shared long, share double"
@@ -97,7 +101,7 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = block.value
             for batch in batches:
-                found = [(i, k, n) for i, s in enumerate(_document_shingles(batch["text"])) for k, n in known.inside(s)]
+                found = [(i, k, n) for i, s in enumerate(_document_shingles(batch["text"], known.lengths)) for k, n in known.inside(s)]
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].take(pa.array([i for i, _, _ in found], pa.int64())),
                     "item_id": pa.array([known.ids[k] for _, k, _ in found], pa.int64()),
@@ -118,7 +122,7 @@ def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     def clean(docs: DataFrame, block: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array([next(block.value.inside(s), None) is None for s in _document_shingles(batch["text"])], pa.bool_()))
+                yield batch.filter(pa.array([next(block.value.inside(s), None) is None for s in _document_shingles(batch["text"], block.value.lengths)], pa.bool_()))
 
         narrow_batches(docs.sparkSession)
         return docs.mapInArrow(run, docs.schema)

@@ -140,6 +140,13 @@ def test_secrets(spark):
     assert got[3] == got[4] == []
 
 
+def test_short_benchmark_items(spark):
+    texts = ["we all know that the blue whale sings at night", "Blue whale!", "blue is the whale that sings at night", "whale", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Blue whale"), (2, "sings at night."), (3, "whale sings at dawn")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(df, items).collect()} == {(0, 1), (0, 2), (1, 1), (2, 2)}
+
+
 def _random_strings(text: str) -> list[str]:
     known = secrets.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return [text[a:b] for a, kind, b in secrets.secret_spans(text, known) if secrets.KINDS[kind] == "random"]
