@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import split_label
 from kestrel.functions.text import sentences, string_array, string_map, word_tokens
+from kestrel.operators.context_vectors import context_vectors
 from kestrel.operators.langid import predict_language, train_profiles
 from kestrel.operators.lexicon import emotions, term_map, terms
 from kestrel.operators.metrics import accuracy, scalar_metrics
@@ -29,7 +30,7 @@ from kestrel.operators.text import (
     word_vectors,
     load_rules,
 )
-from kestrel.session import broadcast_if_small
+from kestrel.session import broadcast_if_small, scratch_path
 from kestrel.sources.tables import read_table
 
 SEED = 42
@@ -264,14 +265,33 @@ def emotions_ranked(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def embed_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """A vector for every distinct token (case kept) of each item that the word list has one for."""
+def embed_tokens(spark: SparkSession, root: str, learned: DataFrame | None = None) -> DataFrame:
+    """A vector for every distinct token (case kept) of each item that the word list has one for.
+
+    ``learned`` (word, vector), such as kept by ``corpus_word_vectors``, takes the place of the word list; then
+    items of unknown language count too.
+    """
+    if learned is not None:
+        toks = news_rows(spark, root).select("item_id", F.explode(F.array_distinct(word_tokens(F.col("body")))).alias("token"))
+        return toks.join(learned.select(F.col("word").alias("token"), "vector"), "token").select("item_id", "token", "vector")
     vectors = broadcast_if_small(word_vectors(read_table(spark, root, "word_forms")).withColumnRenamed("word", "token"))
     df = news_rows(spark, root).filter(F.col("lang").isNotNull())
     toks = df.select("item_id", "lang", F.explode(F.array_distinct(word_tokens(F.col("body")))).alias("token"))
     return toks.join(vectors, ["lang", "token"]).select("item_id", "token", "vector")
 
 
+def corpus_word_vectors(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """A vector for every word of the bodies, learned from the words around it and kept as a table.
+
+    Tokens without a letter or digit are no words.  ``path`` names a new folder for the table; the default is one in
+    the checkpoint folder.
+    """
+    words = F.filter(word_tokens(F.col("body")), lambda t: t.rlike(r"[\p{L}\p{N}]"))
+    path = path or scratch_path(spark, "word-vectors")
+    context_vectors(news_rows(spark, root), words).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def pair_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Cosine similarity of every inflected form and its lemma, both with vectors."""
     forms = read_table(spark, root, "word_forms")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import split_label
@@ -74,8 +74,13 @@ def next_day_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_price_from_average(spark: SparkSession, root: str, seed: int = SEED) -> FitResult:
-    """Close regressed on open, high, low, volume and the mean of the five previous closes."""
+    """Close regressed on open, high, low, volume and the mean of the five previous closes.
+
+    The first five bars of a symbol have no such mean and are left out.
+    """
     df = moving_mean(bars(spark, root), ["symbol"], ["bar_date"], "close", 5, include_current=False, out="prev_ma5")
+    fifth = F.lag(F.lit(True), 5).over(Window.partitionBy("symbol").orderBy("bar_date"))
+    df = df.withColumn("prev_ma5", F.when(fifth, F.col("prev_ma5")))
     feats = ["open", "high", "low", "volume", "prev_ma5"]
     df = df.dropna(subset=["close", *feats]).withColumn("split", split_label(seed, 0.8, "symbol", "bar_date"))
     model = fit_linear(assemble(df.filter(F.col("split") == "train"), feats), "close")

@@ -14,13 +14,15 @@ from kestrel.session import broadcast_if_small
 from kestrel.sources.tables import read_table
 
 FIELDS = ["userId", "movieId", "rating", "timestamp"]
+# Lines that are a header wherever they stand.
+HEADERS = ("userId,movieId,rating,timestamp", "movieId,userId,rating,timestamp")
 WHOLE = r"^[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line with its file's header layout and a status: record, blank, header or a failure reason."""
-    lines = read_table(spark, root, "rating_lines").select("file", "line_no", strip_ws(F.col("line")).alias("text"))
+    lines = read_table(spark, root, "rating_lines").select("file", "line_no", "line", strip_ws(F.col("line")).alias("text"))
     headers = lines.filter(F.col("line_no") == 1).select("file", F.col("text").alias("header"))
     joined = lines.join(broadcast_if_small(headers), "file", "left")
     fields = F.split(F.col("text"), ",", -1)
@@ -31,12 +33,12 @@ def classified_lines(spark: SparkSession, root: str) -> DataFrame:
 
     user, movie, rating, stamp = (field(n) for n in FIELDS)
     rating_num = F.when(rating.rlike(NUMBER), rating.try_cast("double"))
-    names = F.array_sort(F.array(*[F.lit(f) for f in FIELDS]))
+    names = F.array(*[F.lit(f) for f in FIELDS])
     is_whole = lambda c: F.coalesce(c.rlike(WHOLE) & c.try_cast("long").isNotNull(), F.lit(False))
     status = (
         F.when(F.col("text") == "", F.lit("blank"))
-        .when((F.col("text") == F.col("header")) | (F.array_sort(fields) == names), F.lit("header"))
-        .when(F.col("header").isNull() | (F.array_sort(layout) != names), F.lit("unknown layout"))
+        .when((F.col("text") == F.col("header")) | F.col("text").isin(*HEADERS), F.lit("header"))
+        .when(F.col("header").isNull() | (F.size(layout) != 4) | (F.size(F.array_except(names, layout)) > 0), F.lit("unknown layout"))
         .when(F.size(fields) != 4, F.lit("field count"))
         .when(~is_whole(user) | ~is_whole(movie), F.lit("bad id"))
         .when(rating_num.isNull() | F.isnan(rating_num) | (rating_num < 0.5) | (rating_num > 5.0), F.lit("bad rating"))
@@ -44,7 +46,7 @@ def classified_lines(spark: SparkSession, root: str) -> DataFrame:
         .otherwise(F.lit("record"))
     )
     return joined.select(
-        "file", "line_no", "text", status.alias("status"),
+        "file", "line_no", "line", status.alias("status"),
         user.try_cast("long").alias("user_id"), movie.try_cast("long").alias("movie_id"),
         rating_num.alias("rating"), epoch_seconds_to_ntz(stamp.try_cast("long")).alias("rated_at"),
     )
@@ -57,9 +59,9 @@ def rating_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Invalid lines with file, line number, text and the reason they were set aside."""
+    """Invalid lines as stored, with file, line number and the reason they were set aside."""
     df = classified_lines(spark, root).filter(~F.col("status").isin("record", "blank", "header"))
-    return df.select("file", "line_no", F.col("text").alias("line"), F.col("status").alias("reason"))
+    return df.select("file", "line_no", "line", F.col("status").alias("reason"))
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
@@ -81,13 +83,13 @@ def movie_average_rating(spark: SparkSession, root: str) -> DataFrame:
 
 
 _CLASSIFIED_SQL = """
-WITH l AS (SELECT file, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS text FROM rating_lines),
+WITH l AS (SELECT file, line_no, line, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS text FROM rating_lines),
 h AS (SELECT file, text AS header FROM l WHERE line_no = 1),
 j AS (SELECT l.*, h.header, string_split(l.text, ',') AS f, string_split(h.header, ',') AS lay FROM l LEFT JOIN h USING (file)),
 p AS (SELECT *, f[list_position(lay, 'userId')] AS u, f[list_position(lay, 'movieId')] AS m,
              CASE WHEN regexp_full_match(f[list_position(lay, 'rating')], '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
                   THEN TRY_CAST(f[list_position(lay, 'rating')] AS DOUBLE) END AS r, f[list_position(lay, 'timestamp')] AS t FROM j),
-c AS (SELECT *, CASE WHEN text = '' THEN 'blank' WHEN text = header OR list_sort(f) = ['movieId', 'rating', 'timestamp', 'userId'] THEN 'header'
+c AS (SELECT *, CASE WHEN text = '' THEN 'blank' WHEN text = header OR text IN ('userId,movieId,rating,timestamp', 'movieId,userId,rating,timestamp') THEN 'header'
                   WHEN header IS NULL OR list_sort(lay) <> ['movieId', 'rating', 'timestamp', 'userId'] THEN 'unknown layout'
                   WHEN len(f) <> 4 THEN 'field count'
                   WHEN NOT regexp_full_match(u, '[0-9]+') OR NOT regexp_full_match(m, '[0-9]+') OR TRY_CAST(u AS BIGINT) IS NULL OR TRY_CAST(m AS BIGINT) IS NULL THEN 'bad id'
@@ -107,3 +109,7 @@ SELECT movie_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
        round(avg(rating), 2) AS mean_rating_2dp
 FROM d GROUP BY movie_id
 """
+
+QUARANTINED_LINES_SQL = _CLASSIFIED_SQL + """
+SELECT file, line_no, line, status AS reason FROM c WHERE status NOT IN ('record', 'blank', 'header')
+"""

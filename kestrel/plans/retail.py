@@ -7,15 +7,18 @@ white space; cancellations have negative quantities and are kept as negative amo
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import split_label
 from kestrel.functions.time import strip_ws
 from kestrel.operators.graph import degree_centrality, pagerank
 from kestrel.operators.metrics import regression_error, scalar_metrics
-from kestrel.operators.models import FitResult, assemble
+from kestrel.operators.models import FitResult, assemble, covariance_matrix, principal_axes
+from kestrel.operators.windows import ranked_positions
 from kestrel.session import broadcast_if_small
 from kestrel.sources.files import write_csv, write_xml
 from kestrel.sources.tables import read_table
@@ -23,6 +26,8 @@ from kestrel.sources.tables import read_table
 DEFAULT_COUNTRY = "United Kingdom"
 DEFAULT_PRODUCTS = ("Z9001", "000000A", "000001", "000002", "000003")
 SEED = 42
+# Report rows that one task may gather and sort for a page.
+TOP_ROWS = 10_000
 LINE_COLUMNS = ["line_id", "invoice", "stock_code", "description", "quantity", "invoice_ts", "price", "customer", "country", "amount"]
 
 
@@ -180,17 +185,75 @@ def export_transaction_report(spark: SparkSession, root: str, out_dir: str) -> d
 def report_page(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY, page: int = 1, size: int = 10) -> DataFrame:
     """One page of a country's report rows by amount (largest first, ties by line id).
 
-    The rows before the page are skipped, not gathered, so only ``size`` rows are numbered.
+    Early pages are found as the top rows, which one task gathers; for later ones, rows are numbered range by range.
     """
     rows = cleaned(spark, root, ["line_id", "customer", "stock_code", "country", "amount"]).filter(F.col("country") == country)
     order = [F.desc("amount"), F.asc("line_id")]
     skipped = (page - 1) * size
+    if skipped > TOP_ROWS:
+        page_rows = F.col("position").between(skipped + 1, skipped + size)
+        return ranked_positions(rows, [], order).where(page_rows).select("position", "line_id", "customer", "stock_code", "amount")
     return rows.orderBy(*order).offset(skipped).limit(size).select(
         (F.row_number().over(Window.orderBy(*order)) + F.lit(skipped)).cast("long").alias("position"),
         "line_id", "customer", "stock_code", "amount",
     )
 
 
+BEHAVIOUR = ["n_invoices", "n_products", "total_amount", "recency_days"]
+
+
+def buying_behaviour(lines: DataFrame) -> DataFrame:
+    """Per customer: invoices, products, amount, and days from the last line to the latest day of all."""
+    latest = lines.select(F.max(F.to_date("invoice_ts"))).first()[0]
+    return lines.groupBy("customer").agg(
+        F.count_distinct("invoice").alias("n_invoices"), F.count_distinct("stock_code").alias("n_products"), F.sum("amount").alias("total_amount"),
+        F.date_diff(F.lit(latest), F.max(F.to_date("invoice_ts"))).alias("recency_days"),
+    )
+
+
+def _nearest(centres: np.ndarray, cols: list[str]) -> Column:
+    """Number of the nearest centre, the first of equals."""
+    away = F.array(*[sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(cols, centre, strict=True)), F.lit(0.0)) for centre in centres])
+    return (F.array_position(away, F.array_min(away)) - 1).cast("int")
+
+
+def settled_centres(points: DataFrame, cols: list[str], k: int, seed: int = SEED, rounds: int = 50) -> np.ndarray:
+    """Centres of k-means on few columns, moved to the means of their points until at most one point in 2,000 changes.
+
+    Only sums per cluster leave the executors.  With fewer than k different points there are fewer centres.
+    """
+    wanted = min(k, points.select(*cols).distinct().limit(k).count())
+    fits = (KMeans(k=k, seed=seed + i, initSteps=5, maxIter=100, featuresCol="features").fit(assemble(points, cols)).clusterCenters() for i in range(5))
+    centres = next((np.array(c) for c in fits if len({tuple(x) for x in c}) >= wanted), None)
+    if centres is None:
+        centres = np.array([[float(x) for x in r] for r in points.select(*cols).distinct().limit(k).collect()])
+    for _ in range(rounds):
+        own = points.select(*cols, _nearest(centres, cols).alias("own"))
+        means = {r.own: list(r)[1:] for r in own.groupBy("own").agg(*[F.avg(c) for c in cols]).collect()}
+        moved = np.array([means.get(i, centre) for i, centre in enumerate(centres.tolist())])
+        total, changed = own.agg(F.count("*"), F.count_if(_nearest(moved, cols) != F.col("own"))).first()
+        if changed * 2000 <= total:
+            return centres
+        centres = moved
+    return centres
+
+
+def customer_segmentation(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """Customers in k groups of like buying behaviour, found on three principal axes and numbered along the first."""
+    behaviour = buying_behaviour(cleaned(spark, root, ["line_id", "invoice", "stock_code", "invoice_ts", "customer", "amount"])).persist()
+    deviations = behaviour.agg(*[F.stddev_samp(c) for c in BEHAVIOUR]).first()
+    scaled = [f"scaled_{c}" for c in BEHAVIOUR]
+    points = behaviour.select("*", *[(F.col(c) / F.lit(d) if d else F.lit(0.0)).alias(s) for c, d, s in zip(BEHAVIOUR, deviations, scaled, strict=True)])
+    axes = principal_axes(covariance_matrix(points, scaled), 3)
+    cols = ["pc1", "pc2", "pc3"]
+    projected = [sum((F.lit(float(w)) * F.col(s) for w, s in zip(axis, scaled, strict=True)), F.lit(0.0)).alias(c) for axis, c in zip(axes.T, cols, strict=True)]
+    points = points.select("customer", *BEHAVIOUR, *projected)
+    if behaviour.isEmpty():
+        return points.withColumn("cluster", F.lit(0))
+    centres = settled_centres(points, cols, k)
+    return points.withColumn("cluster", _nearest(centres[np.argsort(centres[:, 0], kind="stable")], cols))
+
+
 def monthly_sales_total(spark: SparkSession, root: str) -> DataFrame:
     """Amount, lines and distinct invoices per calendar month (all lines, cancellations included)."""
     df = retail_rows(spark, root, ["invoice", "invoice_ts"])

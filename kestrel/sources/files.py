@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -45,6 +45,48 @@ def read_station_files(spark: SparkSession, root: str, schema: StructType | str,
     )
 
 
+def write_lines_to_paths(lines: DataFrame, root: str) -> None:
+    """Write text lines (file, line_no, line) to the files that they name under a new folder, in order of line_no.
+
+    Tasks write each file whole into a folder of its own; the driver then only moves files to their names.
+    """
+    jvm = lines.sparkSession._jvm
+    staging = f"{root.rstrip('/')}/_landing"
+    ordered = lines.repartition("file").sortWithinPartitions("file", "line_no").select("file", F.coalesce("line", F.lit("")).alias("line"))
+    ordered.write.partitionBy("file").text(staging)
+    to_path = jvm.org.apache.hadoop.fs.Path
+    fs = to_path(staging).getFileSystem(lines.sparkSession._jsc.hadoopConfiguration())
+    for status in fs.globStatus(to_path(f"{staging}/file=*/part-*")) or []:
+        name = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName(status.getPath().getParent().getName())[len("file="):]
+        target = to_path(f"{root.rstrip('/')}/{name}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(status.getPath(), target):
+            raise OSError(f"cannot write {target}")
+    fs.delete(to_path(staging), True)
+
+
+def read_headed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of CSV files as (path, names, values), with the names from the header of each file.
+
+    Fields may stand in double quotes, where commas are text and two double quotes mean one.  Blank lines and headers
+    give no row.  A file may be split over tasks.  ``named_field`` reads a value.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"), "value",
+    )
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace("value", r"\r$", "")), F.lit(r',("[^"]*(?:""[^"]*)*"|[^,]*)'), F.lit(1))
+    plain = lambda x: F.when(x.startswith('"'), F.replace(F.regexp_replace(x, r'^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(x)
+    rows = text.select("path", "start", "at", F.transform(raw, plain).alias("values"), (~F.col("value").rlike(r"\S")).alias("blank"))
+    heads = rows.where("start = 0").groupBy("path").agg(F.min("at").alias("first"), F.min_by("values", "at").alias("names"))
+    found = rows.join(heads, "path").where((F.col("at") != F.col("first")) & ~F.col("blank"))
+    return found.select("path", F.transform("names", lambda x: F.trim(x)).alias("names"), "values")
+
+
+def named_field(name: str) -> Column:
+    """The value under a header name in rows of ``read_headed_lines``; null where the file or the line has none."""
+    return F.get("values", F.array_position("names", F.lit(name)).cast("int") - 1)
+
+
 def _flatten_nested(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:

@@ -122,3 +122,16 @@ def line_stream(spark: SparkSession, fmt: str = "text", **options) -> DataFrame:
 def lines_as_posts(lines: DataFrame) -> DataFrame:
     """Treat each incoming line as the body of a post of its own; equal lines all count."""
     return lines.select(F.col("value").alias("body"))
+
+
+def line_stream_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts over all lines of a stream in which lines have no id, so that equal lines all count.
+
+    The bodies of posts arrive as plain lines.  Every batch keeps its own counts, and these are added up.
+    """
+
+    def start(stream: DataFrame, *paths: str, **kw) -> StreamingQuery:
+        return start_word_count(stream.where(F.col("body").isNotNull()).select("body"), *paths, **kw)
+
+    out = _catch_up(spark, root, "line-word-count", start)
+    return read_batches(spark, out, COUNT_SCHEMA).groupBy("word").agg(F.sum("count").alias("count"))
