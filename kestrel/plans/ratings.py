@@ -23,22 +23,20 @@ NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line with its file's header layout and a status: record, blank, header or a failure reason."""
     lines = read_table(spark, root, "rating_lines").select("file", "line_no", "line", strip_ws(F.col("line")).alias("text"))
-    headers = lines.filter(F.col("line_no") == 1).select("file", F.col("text").alias("header"))
-    joined = lines.join(broadcast_if_small(headers), "file", "left")
-    fields = F.split(F.col("text"), ",", -1)
-    layout = F.split(F.col("header"), ",", -1)
-
-    def field(name: str):
-        return F.get(fields, F.array_position(layout, F.lit(name)).cast("int") - 1)
-
-    user, movie, rating, stamp = (field(n) for n in FIELDS)
+    layout = F.split(F.col("text"), ",", -1)
+    places = [(F.array_position(layout, F.lit(name)).cast("int") - 1).alias(f"at_{name}") for name in FIELDS]
+    headers = lines.filter(F.col("line_no") == 1).select("file", F.col("text").alias("header"), *places, F.size(layout).alias("n_names"))
+    known = (F.col("n_names") == 4) & (F.least(*[F.col(f"at_{name}") for name in FIELDS]) >= 0)
+    headers = headers.select("file", "header", *[f"at_{name}" for name in FIELDS], known.alias("known"))
+    joined = lines.join(broadcast_if_small(headers), "file", "left").withColumn("fields", F.split(F.col("text"), ",", -1))
+    fields = F.col("fields")
+    user, movie, rating, stamp = (F.get(fields, F.col(f"at_{name}")) for name in FIELDS)
     rating_num = F.when(rating.rlike(NUMBER), rating.try_cast("double"))
-    names = F.array(*[F.lit(f) for f in FIELDS])
     is_whole = lambda c: F.coalesce(c.rlike(WHOLE) & c.try_cast("long").isNotNull(), F.lit(False))
     status = (
         F.when(F.col("text") == "", F.lit("blank"))
         .when((F.col("text") == F.col("header")) | F.col("text").isin(*HEADERS), F.lit("header"))
-        .when(F.col("header").isNull() | (F.size(layout) != 4) | (F.size(F.array_except(names, layout)) > 0), F.lit("unknown layout"))
+        .when(~F.coalesce("known", F.lit(False)), F.lit("unknown layout"))
         .when(F.size(fields) != 4, F.lit("field count"))
         .when(~is_whole(user) | ~is_whole(movie), F.lit("bad id"))
         .when(rating_num.isNull() | F.isnan(rating_num) | (rating_num < 0.5) | (rating_num > 5.0), F.lit("bad rating"))

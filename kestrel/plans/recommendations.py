@@ -52,7 +52,7 @@ def numbered_ratings(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     The factor model takes 32-bit ids, while stored ids have 64 bits.
     """
     checkpoint_dir(records.sparkSession)
-    rated = records.select("user_id", "movie_id", "rating", "rated_at").distinct().groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+    rated = records.select("user_id", "movie_id", "rating", "rated_at").distinct().groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating")).checkpoint()
     number = lambda key, out: ranked_positions(rated.select(key).distinct(), [], [F.col(key)]).select(key, (F.col("position") - 1).cast("int").alias(out)).checkpoint()
     users, movies = number("user_id", "user"), number("movie_id", "movie")
     found = rated.join(broadcast_if_small(movies), "movie_id").join(broadcast_if_small(users), "user_id").select("user", "movie", "rating")
