@@ -18,7 +18,8 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
@@ -29,7 +30,7 @@ from kestrel.sources.tables import read_table
 # Width of the table of n-gram counts that orders n-grams; its size does not grow with the corpus.
 COUNTERS = 1 << 19
 # Longs in the short signature of a set.
-SIGNATURE = 4
+SIGNATURE = 16
 # Width of the table that tells which texts a verification needs.
 MARKS = 1 << 24
 # Likeness from which two texts are linked, as a fraction in whole numbers: 100 * shared >= 75 * all.
@@ -59,12 +60,22 @@ def _parity(shingles: np.ndarray, parts: int) -> bytes:
     return np.packbits((sizes & 1).astype(np.uint8)).tobytes()
 
 
-def shingle_classes(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, signature, parity) of every row; the last three are null without words.
+def _rare_first(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Places of the n-grams that start a set: the rarest ones, by counts and then by hash."""
+    return np.lexsort((shingles, counts[_counter(shingles)]))[: _prefix(len(shingles))]
 
-    The parity has two parts or more for each n-gram; the signature is short, for use in joins.
+
+def shingle_classes(docs: DataFrame, size: int, counts: Broadcast) -> DataFrame:
+    """(doc_id, n_shingles, set_id, signature, parity, last) of every row; the last four are null without words.
+
+    The parity has two parts or more for each n-gram; the signature is short, for use in joins.  ``last`` tells
+    where the set's rarest n-grams end in the common order of n-grams.
     """
 
+    def last(shingles: np.ndarray) -> dict:
+        token = shingles[_rare_first(shingles, counts.value)[-1]]
+        return {"count": int(counts.value[_counter(token)]), "token": int(token) - 2**63}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], size))
@@ -74,9 +85,10 @@ def shingle_classes(docs: DataFrame, size: int) -> DataFrame:
                 "set_id": pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                 "signature": pa.array([np.frombuffer(_parity(s, 64 * SIGNATURE), np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 "parity": pa.array([_parity(s, max(512, 1 << (2 * len(s) - 1).bit_length())) if len(s) else None for s in sets], pa.binary()),
+                "last": pa.array([last(s) if len(s) else None for s in sets], pa.struct([("count", pa.int64()), ("token", pa.int64())])),
             })
 
-    schema = "doc_id long, n_shingles long, set_id long, signature array<long>, parity binary"
+    schema = "doc_id long, n_shingles long, set_id long, signature array<long>, parity binary, last struct<count:long,token:long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -94,9 +106,8 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(COUNTERS, np.int64)
 
 
-def prefix_rows(docs: DataFrame, size: int) -> DataFrame:
+def prefix_rows(docs: DataFrame, size: int, counts: Broadcast) -> DataFrame:
     """(token, set_id, n, pos): the rarest n-grams of each class, with the size of its set and their place."""
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # of a class, the first text in a task is enough
@@ -106,8 +117,8 @@ def prefix_rows(docs: DataFrame, size: int) -> DataFrame:
                 for shingles in shingle_sets(batch["text"].slice(first, 500), size):
                     if len(shingles) and (name := _set_id(shingles)) not in seen:
                         seen.add(name)
-                        k = _prefix(n := len(shingles))
-                        order = np.lexsort((shingles, counts.value[_counter(shingles)]))[:k]
+                        order = _rare_first(shingles, counts.value)
+                        k, n = len(order), len(shingles)
                         rows.append((shingles[order].view(np.int64), np.full(k, name), np.full(k, n, np.int32), np.arange(k, dtype=np.int32)))
                 if rows:
                     yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["token", "set_id", "n", "pos"])
@@ -221,17 +232,32 @@ def _differing() -> Column:
     return reduce(lambda s, i: s + F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i])), range(SIGNATURE), F.lit(0))
 
 
-def linked_classes(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+def _still_possible() -> Column:
+    """Whether x and y, which meet on a token, can share enough n-grams for a link.
+
+    Each row knows its rank among the n-grams of the set's start that another group has too.  Both sets have
+    those before the token in their starts.  Of those after it, the set whose start ends first can share only such
+    met ones, and the n-grams beyond its start.
+    """
+    starts = lambda s: F.expr(f"{s}.n - ({SHARE} * {s}.n + {WHOLE - 1}) DIV {WHOLE} + 1")
+    after = lambda s, other: F.when(F.col(f"{s}.last") <= F.col(f"{other}.last"), F.expr(f"{s}.met - {s}.rank + {s}.n") - starts(s)).otherwise(F.expr(f"{s}.n - {s}.pos - 1"))
+    return F.least("x.rank", "y.rank") + F.least(after("x", "y"), after("y", "x")) >= _needed()
+
+
+def _needed() -> Column:
+    """The n-grams that x and y must have in common for a link."""
+    return F.expr(f"({SHARE} * (x.n + y.n) + {SHARE + WHOLE - 1}) DIV {SHARE + WHOLE}")
+
+
+def linked_classes(docs: DataFrame, classes: DataFrame, size: int, counts: Broadcast) -> DataFrame:
     """(id, root): the component of every class of texts that is linked with another class."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = prefix_rows(docs, size).repartition(parts, "token").sortWithinPartitions("token", "n", "set_id")
+    rows = prefix_rows(docs, size, counts).repartition(parts, "token").sortWithinPartitions("token", "n", "set_id")
     rows = rows.mapInArrow(_neighbours, "token long, set_id long, n int, pos int, prev long").checkpoint()
-    # Two sets with so many n-grams in common differ in at most x.n + y.n - 2 * needed of them.
-    needed = F.expr(f"({SHARE} * (x.n + y.n) + {SHARE + WHOLE - 1}) DIV {SHARE + WHOLE}")
     length = F.expr(f"{WHOLE} * least(x.n, y.n) >= {SHARE} * greatest(x.n, y.n)")
-    position = F.expr("least(x.pos, y.pos) + least(x.n - x.pos, y.n - y.pos)") >= needed
-    suffix = _differing() <= F.expr("x.n + y.n") - 2 * needed
-    sets = classes.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("parity").alias("parity"))
+    # Two sets with enough n-grams in common differ in at most so many.
+    suffix = _differing() <= F.expr("x.n + y.n") - 2 * _needed()
+    sets = classes.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("parity").alias("parity"), F.first("last").alias("last"))
 
     def near(pairs: DataFrame) -> DataFrame:
         """Distinct pairs of the ids a and b that pass the length and the suffix filter."""
@@ -246,15 +272,25 @@ def linked_classes(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
         groups = components(links)
         met = rows.drop("prev").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         # The largest group on a token stands apart: of any two groups, at least one is another.
-        sizes = met.groupBy("token", "root").agg(F.count("*").alias("k"), F.min_by("set_id", F.xxhash64("token", "set_id")).alias("one"))
-        main = sizes.groupBy("token").agg(F.max_by(F.struct("root", "one"), F.struct("k", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("token", "main.*")
+        sizes = met.groupBy("token", "root").agg(
+            F.count("*").alias("k"), F.min_by("set_id", F.xxhash64("token", "set_id")).alias("one"), F.bit_xor(F.xxhash64("set_id")).alias("holders"),
+        )
+        main = sizes.groupBy("token").agg(
+            F.max_by(F.struct("root", "one"), F.struct("k", "root")).alias("main"), F.count("*").alias("groups"),
+            F.struct(F.sum("k"), F.bit_xor("holders")).alias("holders"),
+        ).where("groups > 1").select("token", "main.*", "holders")
         met = met.join(main.withColumnRenamed("root", "main"), "token")
         if one_each:  # each class meets one of the largest group, another for each of its tokens
             pairs = near(met.where("root != main").select(F.col("set_id").alias("a"), F.col("one").alias("b")))
         else:
-            met = met.join(sets.select("set_id", "signature"), "set_id").select("token", "main", F.struct("set_id", "n", "pos", "root", "signature").alias("x"))
+            own = Window.partitionBy("set_id")
+            met = met.join(sets.select("set_id", "signature", "last"), "set_id")
+            met = met.withColumn("rank", F.row_number().over(own.orderBy("pos"))).withColumn("met", F.count("*").over(own))
+            # N-grams of one passage often stand in the same texts; pairs that meet on all of them need to meet on one only.
+            met = met.join(main.groupBy("holders").agg(F.min("token").alias("token")).select("token"), "token")
+            met = met.select("token", "main", F.struct("set_id", "n", "pos", "root", "signature", "last", "rank", "met").alias("x"))
             pairs = met.where("x.root != main").drop("main").join(met.select("token", F.col("x").alias("y")), "token")
-            pairs = pairs.where("x.root != y.root").where(length).where(position).where(suffix)
+            pairs = pairs.where("x.root != y.root").where(length).where(_still_possible()).where(suffix)
             pairs = near(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
         links = links.union(verified(docs, classes, pairs, size))
     return components(links)
@@ -270,8 +306,9 @@ def linked_documents(docs: DataFrame, size: int = 5) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     narrow_batches(docs.sparkSession)
-    classes = shingle_classes(docs, size).checkpoint()
-    groups = linked_classes(docs, classes, size).withColumnRenamed("id", "set_id")
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
+    classes = shingle_classes(docs, size, counts).checkpoint()
+    groups = linked_classes(docs, classes, size, counts).withColumnRenamed("id", "set_id")
     placed = classes.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     first = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first"))
     return placed.join(first, "root", "left").select(
