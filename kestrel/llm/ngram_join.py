@@ -284,10 +284,12 @@ def linked_classes(docs: DataFrame, classes: DataFrame, size: int, counts: Broad
             pairs = near(met.where("root != main").select(F.col("set_id").alias("a"), F.col("one").alias("b")))
         else:
             own = Window.partitionBy("set_id")
-            met = met.join(sets.select("set_id", "signature", "last"), "set_id")
+            met = met.join(sets.select("set_id", "last"), "set_id")
             met = met.withColumn("rank", F.row_number().over(own.orderBy("pos"))).withColumn("met", F.count("*").over(own))
             # N-grams of one passage often stand in the same texts; pairs that meet on all of them need to meet on one only.
             met = met.join(main.groupBy("holders").agg(F.min("token").alias("token")).select("token"), "token")
+            # Signatures are wide, so they are added last, to the few rows that are left.
+            met = met.join(sets.select("set_id", "signature"), "set_id")
             met = met.select("token", "main", F.struct("set_id", "n", "pos", "root", "signature", "last", "rank", "met").alias("x"))
             pairs = met.where("x.root != main").drop("main").join(met.select("token", F.col("x").alias("y")), "token")
             pairs = pairs.where("x.root != y.root").where(length).where(_still_possible()).where(suffix)
