@@ -30,7 +30,7 @@ from kestrel.sources.tables import read_table
 # Width of the table of n-gram counts that orders n-grams; its size does not grow with the corpus.
 COUNTERS = 1 << 19
 # Longs in the short signature of a set.
-SIGNATURE = 16
+SIGNATURE = 8
 # Width of the table that tells which texts a verification needs.
 MARKS = 1 << 24
 # Likeness from which two texts are linked, as a fraction in whole numbers: 100 * shared >= 75 * all.
@@ -279,7 +279,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, size: int, counts: Broad
             F.max_by(F.struct("root", "one"), F.struct("k", "root")).alias("main"), F.count("*").alias("groups"),
             F.struct(F.sum("k"), F.bit_xor("holders")).alias("holders"),
         ).where("groups > 1").select("token", "main.*", "holders")
-        met = met.join(main.withColumnRenamed("root", "main"), "token")
+        met = met.join(main.select("token", F.col("root").alias("main"), *(["one"] if one_each else [])), "token")
         if one_each:  # each class meets one of the largest group, another for each of its tokens
             pairs = near(met.where("root != main").select(F.col("set_id").alias("a"), F.col("one").alias("b")))
         else:
