@@ -26,6 +26,10 @@ REACH = max(WIDTHS) - 1
 UNKNOWN = "und"
 # Labelled texts a language that the network learns from, at most about this many; each gives one window.
 SAMPLE = 3000
+# Texts of fewer characters are not judged by their score.
+SHORT = 50
+# Share of the score of ordinary texts that others must reach.
+MARGIN = 0.8
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"): ord("Z") + 1] += 32
@@ -173,12 +177,26 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """Keep the rows of docs whose text is in some language; all columns stay as they are."""
+def least_score(docs: DataFrame, network: ByteNetwork | None) -> float:
+    """The score under which a text counts as in no known language, set on the held-out documents with a language.
+
+    All but one in a thousand of these score higher than the point MARGIN is taken of, so ordinary texts pass.
+    """
+    known = docs.where(F.col("lang").isNotNull() & held_out(F.col("doc_id")) & (F.length("text") >= SHORT))
+    return MARGIN * (identify(known, network).agg(F.percentile_approx("score", 0.001, 10_000)).first()[0] or 0.0)
+
+
+def with_language(docs: DataFrame, network: ByteNetwork | None, least: float = 0.0) -> DataFrame:
+    """Keep the rows of docs whose text is in some language; all columns stay as they are.
+
+    Texts without a letter go, and those with a score below ``least``, unless they are too short to tell.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(predict(network, batch["text"])[0] != UNKNOWN, pa.bool_()))
+            names, score = predict(network, batch["text"])
+            short = pc.less(pc.fill_null(pc.utf8_length(batch["text"]), 0), SHORT).to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array((names != UNKNOWN) & (short | (score >= least)), pa.bool_()))
 
     narrow_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)

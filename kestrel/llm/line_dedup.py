@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -120,10 +120,8 @@ def keep_bitmaps(docs: DataFrame) -> DataFrame:
 def _kept(text: str, keep: bytes) -> tuple[str, int]:
     lines, bits = text.split("\n"), zlib.decompress(keep)
     n = int.from_bytes(bits[-8:], "little")
-    lost = np.flatnonzero(np.unpackbits(np.frombuffer(bits[:-8], np.uint8), count=n, bitorder="little") == 0).tolist()
-    for i in reversed(lost):
-        del lines[i]
-    return "\n".join(lines), len(lost)
+    stays = np.unpackbits(np.frombuffer(bits[:-8], np.uint8), count=n, bitorder="little")
+    return "\n".join([*compress(lines, stays.tolist()), *lines[n:]]), n - int(stays.sum())
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -62,9 +64,12 @@ def secret_spans(text: str, tokens: tiktoken.Encoding) -> list[tuple[int, int, i
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    found.sort()
+    starts, ends = [start for start, *_ in found], list(accumulate((end for *_, end in found), max))
     for m in STRING.finditer(text):
         for a, b in _random_parts(m[0], tokens):
-            if not any(start < m.start() + b and m.start() + a < end for start, _, end in found):
+            before = bisect_left(starts, m.start() + b)
+            if not before or ends[before - 1] <= m.start() + a:  # no span of a known form reaches into it
                 found.append((m.start() + a, 3, m.start() + b))
     return sorted(found)
 
