@@ -16,8 +16,9 @@ from kestrel.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are in no language."""
-    return language_id.with_language(docs, language_id.train(docs))
+    """Drop documents that are in no language that the labelled ones have."""
+    network = language_id.train(docs)
+    return language_id.with_language(docs, network, language_id.least_score(docs, network))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
