@@ -281,6 +281,8 @@ def linked_classes(docs: DataFrame, classes: DataFrame, size: int, counts: Broad
         ).where("groups > 1").select("token", "main.*", "holders")
         met = met.join(main.select("token", F.col("root").alias("main"), *(["one"] if one_each else [])), "token")
         if one_each:  # each class meets one of the largest group, another for each of its tokens
+            met = met.checkpoint()
+            rows = met.select("token", "set_id", "n", "pos")  # what one group alone has now, no two groups will have later
             pairs = near(met.where("root != main").select(F.col("set_id").alias("a"), F.col("one").alias("b")))
         else:
             own = Window.partitionBy("set_id")
