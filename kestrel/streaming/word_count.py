@@ -10,23 +10,26 @@ checkpoint makes a restart resume exactly after the last committed batch.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.session import is_local_fs, local_path, scratch_path
+from kestrel.session import scratch_path
 from kestrel.sources.tables import table_path
 
 COUNT_SCHEMA = "batch_id bigint, word string, count bigint"
 PREVIEW_SCHEMA = "batch_id bigint, rank int, word string, count bigint"
 
 
-def stream_source_path(path: str) -> str:
-    """A path the file stream source accepts: folders as they are, a single file as a one-file glob."""
-    if is_local_fs(path) and os.path.isfile(local_path(path)):
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a one-file glob.
+
+    The file system of the path is asked through Spark, so the path may be in any store that Spark can read.
+    """
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -37,7 +40,7 @@ def posts_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def words_of(batch: DataFrame) -> DataFrame:
