@@ -8,6 +8,7 @@ page to page but are no article either, such as menus and adverts, are known by
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,9 +23,8 @@ from kestrel.sources.tables import read_table
 
 # A subtree is template if it is on this many different pages of the host.
 MIN_PAGES = 4
-# Single blocks of fewer words, such as headings and table cells, recur by chance on a large host.  They must also be on this share of its pages.
+# Blocks of fewer words, such as datelines and headings, recur by chance.  They only count where they open the page.
 PHRASE = 4
-MIN_SHARE = 0.3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -47,11 +47,13 @@ ASIDE_LABELS = ASIDE_NAMES | frozenset(
 )
 # Ids of these are often made from a heading's text, so they do not say what the element is for.
 HEADED = frozenset("a dt h1 h2 h3 h4 h5 h6 li p section span".split())
-# Within an article only these can be template: a paragraph that many articles quote is still their text.
+# Within an article or main element only these can be template: a paragraph that many articles quote is still their text.
 CONTAINERS = frozenset("address details div dl figure ol section table ul".split())
 # An opening tag ends an open element of these kinds, as their end tags may be left out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPE = frozenset("ul ol dl table select article section div body".split())
+# Elements whose text no reader sees.
+HIDDEN = frozenset("head script style noscript template".split())
 
 
 class Element:
@@ -97,9 +99,10 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.kinds = Counter()  # open elements by tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS and "p" in (e.tag for e in self.open[-8:]):
+        if tag in BLOCKS:
             self._close({"p"}, SCOPE)
         if tag in ENDS:
             self._close(ENDS[tag], SCOPE)
@@ -108,6 +111,7 @@ class PageParser(HTMLParser):
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.kinds[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # outside void elements the slash has no meaning
@@ -120,8 +124,11 @@ class PageParser(HTMLParser):
         self.open[-1].parts.append(data)
 
     def _close(self, tags: set[str], within: frozenset[str]) -> None:
+        if not any(self.kinds[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
+                self.kinds.subtract(e.tag for e in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i].tag in within:
@@ -135,33 +142,98 @@ def parse(html: str) -> Element:
     return parser.root
 
 
-def _aside(element: Element, inside: bool) -> bool:
-    """Whether the element is no article text; ``inside`` an article or main element only whole names tell."""
-    if element.tag in ASIDE:
-        return True
-    if element.tag in ("html", "body", "main", "article") or not (element.labels or element.anchor):
-        return False
-    headed = element.tag in HEADED or "section" in element.labels
-    if inside:
-        return any(x.replace("_", "-") in ASIDE_LABELS for x in (*element.labels, "" if headed else element.anchor))
-    words = re.split(r"[^a-z0-9]+", " ".join((*element.labels, "" if headed else element.anchor)))
-    return not ASIDE_NAMES.isdisjoint(words) or element.tag == "section" and element.anchor in ASIDE_LABELS
-
-
-def _articles(root: Element) -> list[Element]:
-    """The outermost article elements, else the outermost main ones, else the page."""
-    found: dict[str, list[Element]] = {"article": [], "main": []}
-    stack = [(root, False)]
-    while stack:
-        element, inside = stack.pop()
-        if element.tag == "article":
-            found["article"].append(element)
-            continue
-        if not inside and (element.tag == "main" or element.tag == "div" and ("main" in element.labels or element.anchor == "main")):
-            found["main"].append(element)
-            inside = True
-        stack += [(p, inside) for p in reversed(element.parts) if isinstance(p, Element) and not _aside(p, inside)]
-    return found["article"] or found["main"] or [root]
+def _is_main(element: Element) -> bool:
+    return element.tag == "main" or element.tag == "div" and ("main" in element.labels or element.anchor == "main")
+
+
+class Page:
+    """The elements of a page with what decides whether they are article text.
+
+    ``sizes`` holds the length of the visible text of each element by id(), ``wrappers`` the elements around an
+    article or main element or around over half of that text, ``within`` those inside an article or main element,
+    and ``places`` the position of each element among its siblings, from the first and from the last.
+    """
+
+    def __init__(self, root: Element) -> None:
+        self.root, self.sizes, self.wrappers, self.within, self.places = root, {}, set(), set(), {}
+        self.opening: set[int] = set()  # first in the body
+        found: list[tuple[Element, Element | None]] = [(root, None)]
+        for element, _ in found:  # grows while it is read: parents come before their parts
+            parts = [p for p in element.parts if isinstance(p, Element) or not p.isspace()]
+            story = id(element) in self.within or element.tag == "article" or _is_main(element)
+            for i, part in enumerate(parts):
+                if isinstance(part, Element):
+                    found.append((part, element))
+                    self.places[id(part)] = (i, i - len(parts))
+                    if story:
+                        self.within.add(id(part))
+                    elif i == 0 and element.tag == "body":
+                        self.opening.add(id(part))
+            self.sizes[id(element)] = 0 if element.tag in HIDDEN else sum(len(p) for p in parts if isinstance(p, str))
+        for element, parent in reversed(found):
+            if parent and element.tag not in HIDDEN:
+                self.sizes[id(parent)] += self.sizes[id(element)]
+            if parent and (id(element) in self.wrappers or element.tag in ("article", "main")):
+                self.wrappers.add(id(parent))
+        self.wrappers.update(id(e) for e, _ in found if 2 * self.sizes[id(e)] > self.sizes[id(root)])
+
+    def aside(self, element: Element) -> bool:
+        """Whether the element is no article text, by its tag or names.
+
+        Single words of names, as in no-sidebar, tell nothing of an element that wraps the text or lies within
+        an article or main element.  There only whole names count.
+        """
+        wraps = id(element) in self.wrappers
+        if element.tag in ASIDE:
+            return not (wraps and element.tag == "form")  # some sites put the whole page in a form
+        if element.tag in ("html", "body", "main", "article") or not (element.labels or element.anchor):
+            return False
+        headed = element.tag in HEADED or "section" in element.labels
+        names = (*element.labels, "" if headed else element.anchor)
+        if wraps or id(element) in self.within:
+            return any(x.replace("_", "-") in ASIDE_LABELS for x in names)
+        return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", " ".join(names))) or element.tag == "section" and element.anchor in ASIDE_LABELS
+
+    def stories(self) -> list[Element]:
+        """The elements that hold the page's text: its outermost articles, else its main elements, else the page.
+
+        Main elements go first if they hold more text beside the articles than these do, as articles are then
+        teasers.  A title that stands before articles without one belongs to them.
+        """
+        articles, mains, titles, beside = [], [], [], 0
+        stack: list[tuple[Element, bool]] = [(self.root, False)]
+        while stack:
+            element, inside = stack.pop()
+            if element.tag == "article":
+                articles.append(element)
+                continue
+            if element.tag == "h1" and not articles:
+                titles.append(element)
+            if not inside and _is_main(element):
+                mains.append(element)
+                inside = True
+            if inside:
+                beside += sum(len(p) for p in element.parts if isinstance(p, str) and not p.isspace())
+            stack += [(p, inside) for p in reversed(element.parts) if isinstance(p, Element) and not self.aside(p)]
+        if not articles or beside > sum(self.sizes[id(e)] for e in articles):
+            return mains or articles or [self.root]
+        titled = any(part.tag == "h1" for article in articles for part, _, _ in article.subtrees())
+        return articles if titled else titles + articles
+
+    def names(self) -> Iterator[tuple[Element, int, bool]]:
+        """(element, name, counts) of all blocks: a name by which template is looked up, and whether it counts as a find.
+
+        A subtree within an article is template if it also recurs outside of articles, or in one fixed place
+        within them.  So it has its plain hash as a name, which does not count, and one for each way to tell its place.
+        """
+        for element, name, words in self.root.subtrees():
+            if element.tag not in BLOCKS:
+                continue
+            within = id(element) in self.within
+            yield element, name, not within and (words >= PHRASE or id(element) in self.opening)
+            if within and words >= PHRASE and element.tag in CONTAINERS:
+                for place in self.places[id(element)]:
+                    yield element, xxhash.xxh3_64_intdigest(f"{name} {place}") >> 1, True
 
 
 def main_text(root: Element, template: set[int], removable: set[int] | None = None) -> str:
@@ -169,10 +241,14 @@ def main_text(root: Element, template: set[int], removable: set[int] | None = No
 
     ``removable`` receives the id() of each element met that would go if it were template.
     """
-    drop = {id(e) for e, name, _ in root.subtrees() if name in template} if template else set()
+    return _text(Page(root), template, removable)
+
+
+def _text(page: Page, template: set[int], removable: set[int] | None = None) -> str:
+    drop = {id(e) for e, name, _ in page.names() if name in template} if template else set()
     blocks: list[list[str]] = [[]]
-    for article in _articles(root):
-        stack: list[Element | str | None] = [None, article]
+    for story in page.stories():
+        stack: list[Element | str | None] = [None, story]
         while stack:
             part = stack.pop()
             if part is None:
@@ -181,8 +257,8 @@ def main_text(root: Element, template: set[int], removable: set[int] | None = No
                 blocks[-1].append(part)
             elif part.tag == "br":
                 blocks[-1].append(" ")
-            elif part is article or not _aside(part, article is not root):
-                if part is not article and part.tag in (CONTAINERS if article.tag == "article" else BLOCKS):
+            elif part is story or not page.aside(part):
+                if part.tag == "h1" if part is story else part.tag in (CONTAINERS if id(part) in page.within else BLOCKS):
                     if id(part) in drop:
                         continue
                     if removable is not None:
@@ -203,31 +279,29 @@ def template_subtrees(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for page, host, html in zip(*(batch[k].to_pylist() for k in ("page", "host", "html")), strict=True):
-                root, removable = parse(html or ""), set()
-                content = xxhash.xxh3_64_intdigest(main_text(root, set(), removable)) >> 1
-                found = {0: (False, False)}  # 0 stands for the page
-                for element, name, words in root.subtrees():
-                    if element.tag in BLOCKS:
-                        found[name] = (words < PHRASE and element.tag not in CONTAINERS, id(element) in removable or found.get(name, (0, False))[1])
-                rows += [(page, host, content, name, *marks) for name, marks in found.items()]
+                parsed, removable, found = Page(parse(html or "")), set(), {}
+                content = xxhash.xxh3_64_intdigest(_text(parsed, set(), removable)) >> 1
+                for element, name, counts in parsed.names():
+                    before = found.get(name, (False, False))
+                    found[name] = (counts or before[0], id(element) in removable or before[1])
+                rows += [(page, host, content, name, *marks) for name, marks in found.items() if any(marks)]
             columns = zip(*rows, strict=True) if rows else [()] * len(schema)
             yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, schema.types, strict=True)], schema=schema)
 
-    schema = pa.schema([("page", pa.int64()), ("host", pa.int64()), ("content", pa.int64()), ("name", pa.int64()), ("phrase", pa.bool_()), ("removable", pa.bool_())])
+    schema = pa.schema([("page", pa.int64()), ("host", pa.int64()), ("content", pa.int64()), ("name", pa.int64()), ("counts", pa.bool_()), ("removable", pa.bool_())])
     checkpoint_dir(pages.sparkSession)
     narrow_batches(pages.sparkSession)
-    seen = pages.select("page", F.xxhash64("host").alias("host"), "html").mapInArrow(run, "page long, host long, content long, name long, phrase boolean, removable boolean").checkpoint()
-    different = seen.select("host", "name", "phrase", "content").distinct()
-    counts = different.groupBy("host", "name", "phrase").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES).checkpoint()
-    total = counts.where("name = 0").select("host", F.col("pages").alias("total"))
-    template = counts.where("name != 0").join(total, "host").where(~F.col("phrase") | (F.col("pages") >= MIN_SHARE * F.col("total"))).select("host", "name")
+    seen = pages.select("page", F.xxhash64("host").alias("host"), "html").mapInArrow(run, "page long, host long, content long, name long, counts boolean, removable boolean").checkpoint()
+    different = seen.where("counts").select("host", "name", "content").distinct()
+    template = different.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES).select("host", "name").checkpoint()
     return seen.where("removable").join(broadcast_if_small(template), ["host", "name"], "left_semi").groupBy("page").agg(F.collect_set("name").alias("subtrees"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Return (page_id, url, text) for every row of pages (page_id, url, html).
 
-    A null or empty page gives an empty text.  Pages without a host in their address share one.
+    A null or empty page gives an empty text.  Pages without a host in their address share one.  Repeated rows
+    are returned each, and count as one page for the template.  Other columns are left out.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host")).withColumn("page", F.xxhash64("host", "html"))

@@ -37,6 +37,35 @@ def test_names_within_an_article():
     assert text("<h2 id='search-results'>Results</h2><div class='ad-box'>no</div><section id='comments'>no</section>") == "Results"
 
 
+def test_wrappers_named_after_what_they_hold():
+    text = lambda html: html_text.main_text(html_text.parse(html), set())
+    for name in ("content-sidebar-wrap", "site no-sidebar"):
+        for tag in ("article", "main", "div"):
+            assert text(f"<div class='{name}'><{tag}><p>The story of the day</p></{tag}><div class='sidebar'>no</div></div><div class='left-sidebar'>no</div>") == "The story of the day"
+    assert text("<form><p>The whole page is in a form</p><form>") == "The whole page is in a form"
+
+
+def test_stories_beside_teasers_and_titles():
+    text = lambda html: html_text.main_text(html_text.parse(html), set())
+    assert text("<main><p>The story is told here, beside a teaser.</p></main><article>Read on</article>") == "The story is told here, beside a teaser."
+    assert text("<main><h1>Title</h1><article><p>The story is told here.</p></article></main>") == "Title\nThe story is told here."
+    assert text("<h1>Site</h1><article><h1>Title</h1><p>The story.</p></article>") == "Title\nThe story."
+
+
+def test_short_blocks_that_recur_within_articles(spark):
+    for n in (12, 20):  # whatever the size of the host
+        box = "<div>Sign up for our weekly letter</div>"
+        extra = lambda i: "<div>Berlin</div><ul><li>Flour<li>Eggs</ul><h3>Sources</h3>" if i < 4 else ""
+        page = lambda i: f"<body><article><h2>Day {i}</h2>{'<p>More</p>' * i}{extra(i)}<p>Story {i}</p>{box}</article>"
+        rows = [(i, "http://example.org/", page(i)) for i in range(n)]
+        got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert got == {i: f"Day {i}\n" + "More\n" * i + "Berlin\nFlour\nEggs\nSources\n" * (i < 4) + f"Story {i}" for i in range(n)}
+
+
+def test_open_paragraph_below_many_elements():
+    assert html_text.main_text(html_text.parse("<p>One" + "<b>" * 20 + "two<div>Three</div>"), set()) == "Onetwo\nThree"
+
+
 def test_deeply_nested_page():
     assert html_text.main_text(html_text.parse("<div>" * 50_000 + "deep"), {1}) == "deep"
 
