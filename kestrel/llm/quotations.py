@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from kestrel.session import checkpoint_dir
 
 MARKS = r"^((?:[ \t]*>)+)"
-# All messages that hold a passage are compared with a quotation of it, if they are no more than this.
-RARE = 20
+# A text is told from others of the same words by what it quotes in turn, this many levels down.
+CONTEXT = 3
+# Passages of one text that stand up to this far from each other are also looked up together.
+REACH = 3
 
 
 def _level(line: str | F.Column) -> F.Column:
@@ -23,23 +25,25 @@ def _level(line: str | F.Column) -> F.Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """(message_id, sent, level, name) of every passage; level 0 is the message's own text.
+    """(message_id, sent, passages) of every message: an array of (level, name); level 0 is the message's own text.
 
     ``name`` is a hash of the words of the passage without case, so a quotation may be wrapped anew.
     """
     lines = F.transform(
         F.split(F.regexp_replace(F.coalesce("text", F.lit("")), "\r\n?", "\n"), "\n"),
-        lambda x: F.struct(_level(x).alias("level"), F.trim(F.regexp_replace(F.regexp_replace(x, MARKS, ""), r"\s+", " ")).alias("words")),
+        lambda x: F.struct(_level(x).alias("level"), F.trim(F.regexp_replace(F.regexp_replace(x, MARKS, ""), r"[\s\x02\x03]+", " ")).alias("words")),
     )
-    # Lines of one passage are joined in one string; a new level or a blank line starts another.
-    step = lambda done, x: F.when(
-        (F.size(done) > 0) & (F.element_at(done, -1).level == x.level) & (x.words != "") & (F.element_at(done, -1).words != ""),
-        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(x.level.alias("level"), F.concat_ws(" ", F.element_at(done, -1).words, x.words).alias("words")))),
-    ).otherwise(F.concat(done, F.array(x)))
-    empty = F.expr("cast(array() as array<struct<level:int,words:string>>)")
-    runs = messages.select("message_id", "sent", F.aggregate(lines, empty, step).alias("runs"))
-    found = runs.select("message_id", "sent", F.explode("runs").alias("run")).where("run.words != ''")
-    return found.select("message_id", "sent", F.col("run.level").alias("level"), F.xxhash64(F.lower("run.words")).alias("name"))
+
+    def join(x: F.Column, i: F.Column) -> F.Column:
+        """A line as it continues its passage, or behind the mark that starts one."""
+        before = F.get(F.col("lines"), i - 1)
+        starts = (i == 0) | (before.level != x.level) | (before.words == "")
+        return F.when(x.words == "", "").when(starts, F.concat(F.lit("\x02"), x.level, F.lit("\x03"), x.words)).otherwise(F.concat(F.lit(" "), x.words))
+
+    joined = messages.select("message_id", "sent", lines.alias("lines")).select("message_id", "sent", F.array_join(F.transform("lines", join), "").alias("joined"))
+    level, words = (lambda x: F.substring_index(x, "\x03", 1).cast("int")), (lambda x: F.substring_index(x, "\x03", -1))
+    found = F.transform(F.filter(F.split("joined", "\x02"), lambda x: x != ""), lambda x: F.struct(level(x).alias("level"), F.xxhash64(F.lower(words(x))).alias("name")))
+    return joined.select("message_id", "sent", found.alias("passages"))
 
 
 def own_text(text: str) -> F.Column:
@@ -65,36 +69,56 @@ def _to_first(links: DataFrame) -> DataFrame:
         ).checkpoint()
 
 
-def _with_whole(parts: DataFrame, *keys: str) -> DataFrame:
-    """Add to each text one part that stands for all its passages at the top level together."""
-    whole = parts.where("top").groupBy(*keys).agg(F.xxhash64(F.sort_array(F.collect_set("part"))).alias("part"), F.lit(True).alias("top"))
-    return parts.unionByName(whole).distinct()
+def _from_level(level: F.Column) -> F.Column:
+    """The passages at a level and down to CONTEXT levels below it, with levels counted from there."""
+    near = F.filter("passages", lambda x: (x.level >= level) & (x.level <= level + CONTEXT))
+    return F.transform(near, lambda x: F.struct((x.level - level).alias("level"), x["name"].alias("name")))
+
+
+def _with_keys(texts: DataFrame) -> DataFrame:
+    """A row for each ``key`` by which a text and a quotation of it meet, from texts with a column ``parts``.
+
+    A text is looked up as a whole, by each passage, and by two passages near each other.  The first two also go
+    together with all that the text quotes one, two and three levels down, which tells it from equal words in
+    other conversations.  As older levels may be cut from a quotation, each depth has a key of its own.
+    """
+
+    def context(depth: int) -> F.Column:
+        return F.xxhash64(F.sort_array(F.filter("parts", lambda x: (x.level > 0) & (x.level <= depth))))
+
+    def pairs(gap: int) -> F.Column:
+        return F.transform("own", lambda a, i: F.when(i + gap < F.size("own"), F.xxhash64(a, F.get("own", i + gap), F.lit("pair"))))
+
+    # Both are columns of their own, so that they are worked out once for each text and not for each passage.
+    texts = texts.withColumns({
+        "own": F.transform(F.filter("parts", lambda x: x.level == 0), lambda x: x["name"]),
+        "contexts": F.array_distinct(F.array(*[context(depth) for depth in range(CONTEXT + 1)])),
+    })
+    whole = F.xxhash64(F.sort_array("own"))
+    alone = F.flatten(F.transform(F.array_append("own", whole), lambda a: F.transform("contexts", lambda c: F.xxhash64(a, c))))
+    keys = F.array_distinct(F.array_compact(F.concat(alone, *[pairs(gap) for gap in range(1, REACH + 1)])))
+    return texts.where(F.size("own") > 0).withColumn("key", F.explode(keys)).drop("own", "contexts")
 
 
 def _authors(messages: DataFrame) -> DataFrame:
     """(message_id, level, author) of every level at which a message quotes a known one.
 
-    A quotation holds what its author wrote, and one level deeper what the author quoted.  So the passages of
-    both texts are compared with their levels.  Compared are all messages that hold a rare passage of the
-    quotation, and the first that wrote each passage, or just these passages together.
+    Each key of a quotation leads to the first message that has it, however many have it.  Of these few, the one
+    that shares most passages with the quotation is its author.
     """
-    found = passages(messages).where("message_id IS NOT NULL").distinct().checkpoint()
-    part = lambda level: F.xxhash64(level, "name").alias("part")
-    held = _with_whole(found.select("message_id", "sent", part(F.col("level")), (F.col("level") == 0).alias("top")), "message_id", "sent").checkpoint()
-    levels = found.where("level > 0").groupBy("message_id").agg(F.collect_set("level").alias("levels"))
-    deep = found.where("level > 0").withColumnRenamed("level", "deep").join(levels, "message_id")
-    deep = deep.withColumn("level", F.explode(F.filter("levels", lambda x: x <= F.col("deep"))))
-    quoted = deep.select("message_id", "sent", "level", part(F.col("deep") - F.col("level")), (F.col("deep") == F.col("level")).alias("top"))
-    quoted = _with_whole(quoted, "message_id", "sent", "level").checkpoint()
-
-    holders = held.groupBy("part").agg(F.count("*").alias("n"), F.min(F.struct("sent", "message_id")).alias("by"))
-    rare = held.join(holders.where(F.col("n") <= RARE).select("part"), "part").select("part", F.struct("sent", "message_id").alias("by"))
-    pairs = quoted.where("top").join(holders.select("part", "by"), "part").unionByName(quoted.join(rare, "part"))
-    pairs = pairs.where(F.col("by") < F.struct("sent", "message_id")).select("message_id", "level", "by", F.col("by.message_id").alias("author")).distinct()
-
-    theirs = held.groupBy(F.col("message_id").alias("author")).agg(F.collect_set("part").alias("theirs"))
-    quotation = quoted.groupBy("message_id", "level").agg(F.collect_set("part").alias("parts"), F.collect_set(F.when(F.col("top"), F.col("part"))).alias("tops"))
-    scored = pairs.join(quotation, ["message_id", "level"]).join(theirs, "author").where(F.arrays_overlap("tops", "theirs"))
+    found = passages(messages.where("message_id IS NOT NULL")).distinct().checkpoint()
+    texts = found.select("message_id", "sent", _from_level(F.lit(0)).alias("parts"))
+    by = F.struct("sent", "message_id")
+    first = _with_keys(texts).groupBy("key").agg(F.min(by).alias("by"))
+
+    levels = F.array_distinct(F.transform(F.filter("passages", lambda x: x.level > 0), lambda x: x.level))
+    quoted = found.select("message_id", "sent", "passages", F.explode(levels).alias("level")).select("message_id", "sent", "level", _from_level(F.col("level")).alias("parts"))
+    pairs = _with_keys(quoted).drop("parts").join(first, "key").where(F.col("by") < by)
+    pairs = pairs.select("message_id", "level", "by", F.col("by.message_id").alias("author")).distinct()
+
+    names = F.transform("parts", lambda x: F.xxhash64(x.level, x["name"]))  # arrays of numbers are compared in linear time
+    theirs = texts.select(F.col("message_id").alias("author"), names.alias("theirs"))
+    scored = pairs.join(quoted.select("message_id", "level", names.alias("parts")), ["message_id", "level"]).join(theirs, "author")
     shared = F.size(F.array_intersect("parts", "theirs"))
     return scored.groupBy("message_id", "level").agg(F.min_by("author", F.struct(F.negative(shared), "by")).alias("author"))
 

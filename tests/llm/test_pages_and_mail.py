@@ -86,3 +86,27 @@ def test_replies(spark):
         "d": ("a", 3, "c", "Then it is settled."), "e": ("a", 3, "c", "Another folder."), "n": ("n", 0, None, ""), None: (None, 0, None, "lost"),
         "p": ("p", 0, None, "Is the hall free?"), "q": ("p", 1, "p", "Yes."), "r": ("p", 2, "q", "Good."),
     }
+
+
+def test_replies_in_many_similar_threads(spark):
+    rows = []  # made-up mail: every thread has the same words but for one passage
+    for i in range(60):
+        first, second = f"Dear all,\n\nabout item {i}\n\nKind regards", "I agree.\n\nKind regards"
+        quote = lambda text: "\n".join("> " + line for line in text.split("\n"))
+        rows += [
+            (f"a{i}", "in", i, first), (f"b{i}", "out", 100 + i, f"{second}\n\n{quote(first)}"),
+            (f"c{i}", "in", 200 + i, f"Done.\n\n{quote(second)}\n>\n{quote(quote(first))}"), (f"d{i}", "in", 300 + i, f"Why?\n\n> I agree.\n>\n{quote(quote(first))}"),
+            (f"e{i}", "in", 400 + i, f"> Dear all,\nHello.\n> about item {i}\nFine."),
+        ]
+    got = {r.message_id: (r.parent, r.conversation, r.depth) for r in quotations.link_replies(spark.createDataFrame(rows * 2, "message_id string, folder string, sent long, text string")).collect()}
+    wanted = {}
+    for i in range(60):
+        wanted |= {f"a{i}": (None, f"a{i}", 0), f"b{i}": (f"a{i}", f"a{i}", 1), f"e{i}": (f"a{i}", f"a{i}", 1)} | {f"{x}{i}": (f"b{i}", f"a{i}", 2) for x in "cd"}
+    assert got == wanted
+
+
+def test_very_long_message(spark):
+    text = "\n".join("> line " + str(i) for i in range(100_000)) + "\n\n" + "\n\n".join(f"own {i}" for i in range(20_000))
+    rows = [("a", "f", 1, "\n".join(f"line {i}" for i in range(100_000))), ("b", "f", 2, text)]
+    got = quotations.link_replies(spark.createDataFrame(rows, "message_id string, folder string, sent long, text string"))
+    assert {r.message_id: r.parent for r in got.select("message_id", "parent").collect()} == {"a": None, "b": "a"}
