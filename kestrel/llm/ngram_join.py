@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.words import mix, narrow_batches, shingle_sets
+from kestrel.llm.words import bit_table, marked, mix, narrow_batches, shingle_sets
 from kestrel.session import broadcast_if_small, checkpoint_dir
 from kestrel.sources.tables import read_table
 
 # Width of the table of n-gram counts that orders n-grams; its size does not grow with the corpus.
 COUNTERS = 1 << 19
+# Pieces in which that table is added up.
+PIECES = 64
 # Longs in the short signature of a set.
 SIGNATURE = 8
 # Width of the table that tells which texts a verification needs.
@@ -100,10 +102,21 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for shingles in shingle_sets(batch["text"], size):
                 np.add.at(counts, _counter(shingles), 1)
-        yield pa.record_batch({"counts": pa.array([counts.tobytes()], pa.binary())})
+        # Pieces of one place are added up by one task, so the driver gets the table once.
+        yield pa.record_batch({"piece": pa.array(range(PIECES)), "counts": pa.array([c.tobytes() for c in np.split(counts, PIECES)], pa.binary())})
 
-    parts = docs.select("text").mapInArrow(run, "counts binary").rdd.map(lambda r: np.frombuffer(r.counts, np.int64))
-    return parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(COUNTERS, np.int64)
+    def add(key: tuple, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS // PIECES, np.int64)
+        for batch in pieces:
+            for counts in batch["counts"]:
+                total += np.frombuffer(counts.as_py(), np.int64)
+        yield pa.record_batch({"piece": pa.array([key[0].as_py()]), "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "piece long, counts binary"
+    table = np.zeros((PIECES, COUNTERS // PIECES), np.int64)
+    for piece, counts in docs.select("text").mapInArrow(run, schema).groupBy("piece").applyInArrow(add, schema).collect():
+        table[piece] = np.frombuffer(counts, np.int64)
+    return table.reshape(-1)
 
 
 def prefix_rows(docs: DataFrame, size: int, counts: Broadcast) -> DataFrame:
@@ -165,13 +178,10 @@ def _marks(ids: DataFrame) -> np.ndarray:
     """A table of fixed size with a mark for each id; other ids have one only by chance."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(MARKS, bool)
         for batch in batches:
-            marks[_mark(batch["id"])] = True
-        yield pa.record_batch({"marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
+            yield pa.record_batch({"at": pa.array(_mark(batch["id"]))})
 
-    parts = ids.mapInArrow(run, "marks binary").rdd.map(lambda r: np.frombuffer(r.marks, np.uint8))
-    return parts.treeReduce(np.bitwise_or) if parts.getNumPartitions() else np.zeros(MARKS // 8, np.uint8)
+    return bit_table(ids.mapInArrow(run, "at long"), MARKS)
 
 
 def _mark(ids: pa.Array) -> np.ndarray:
@@ -191,7 +201,7 @@ def verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int) -
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = _mark(batch["doc_id"].fill_null(0))
-            batch = batch.filter(pa.array((marks.value[at >> 3] & (128 >> (at & 7)) > 0) | batch["doc_id"].is_null().to_numpy(zero_copy_only=False)))
+            batch = batch.filter(pa.array((marked(marks.value, at)) | batch["doc_id"].is_null().to_numpy(zero_copy_only=False)))
             names = [_set_id(s) if len(s) else None for s in shingle_sets(batch["text"], size)]
             packed = [zstandard.compress((t or "").encode(), 1) for t in batch["text"].to_pylist()]
             yield pa.record_batch({"set_id": pa.array(names, pa.int64()), "text": pa.array(packed, pa.binary())})

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import mix, narrow_batches, runs, window_hashes, word_hashes
+from kestrel.llm.words import bit_table, marked, mix, narrow_batches, runs, window_hashes, word_hashes
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import read_table
 
@@ -57,23 +57,10 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"anchor": pa.array(found.view(np.int64)), "n": pa.array(counts[np.searchsorted(values, found)])})
 
 
-def _bit(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = mix(anchors) % np.uint64(MARKS)
-    return (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
-
-
 def repeated_anchors(docs: DataFrame) -> np.ndarray:
     """A bit table with a mark for every anchor that stands in more than one place of the corpus."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(MARKS // 8, np.uint8)
-        for batch in batches:
-            np.bitwise_or.at(marks, *_bit(batch["anchor"].to_numpy().view(np.uint64)))
-        yield pa.record_batch({"marks": pa.array([marks.tobytes()], pa.binary())})
-
     anchors = docs.select("text").mapInArrow(_anchor_rows, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    parts = anchors.where("n > 1").select("anchor").coalesce(8).mapInArrow(run, "marks binary").rdd.map(lambda r: np.frombuffer(r.marks, np.uint8))
-    return parts.treeReduce(np.bitwise_or) if parts.getNumPartitions() else np.zeros(MARKS // 8, np.uint8)
+    return bit_table(anchors.where("n > 1").select(F.col("anchor").bitwiseAND(F.lit(MARKS - 1)).alias("at")), MARKS)
 
 
 def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +94,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for row, start, window, anchor, _ in _windows(batch["text"]):
-                byte, bit = _bit(anchor)
-                near = marks.value[byte] & bit > 0
+                near = marked(marks.value, (anchor & np.uint64(MARKS - 1)).astype(np.int64))
                 found.append((row[near], start[near], window[near]))
             if not found:
                 continue

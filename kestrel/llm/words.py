@@ -11,7 +11,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Texts handed to Python at a time.  Whole texts are wide rows, and workers keep the room that a batch once took.
 BATCH_ROWS = "1000"
@@ -44,6 +45,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def bit_table(places: DataFrame, width: int) -> np.ndarray:
+    """``width`` bits as bytes, with those set that the column ``at`` names, the lowest bit of a byte first.
+
+    Executors put the table together in pieces, so that it reaches the driver once, however large the input is.
+    """
+    pieces = places.groupBy(F.expr("at div 32768").alias("piece")).agg(F.bitmap_construct_agg(F.expr("at % 32768")).alias("bits"))
+    table = np.zeros((-(-width // 32768), 4096), np.uint8)
+    for piece, bits in pieces.collect():
+        table[piece] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1)
+
+
+def marked(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bits at these places of a bit table are set."""
+    return table[at >> 3] >> (at & 7).astype(np.uint8) & np.uint8(1) > 0
+
+
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the odd base and of its inverse modulo 2**64."""
