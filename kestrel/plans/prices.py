@@ -151,6 +151,22 @@ def latest_bars(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return df.select("symbol", "rank", "bar_date", "close", "volume")
 
 
+def trend_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors per symbol of two forecasts of every close: the trend of all earlier bars, and the close just before.
+
+    The trend is a least-squares line against calendar days.  Its sums grow along the series, so a bar costs the
+    same however many came before it.
+    """
+    earlier = Window.partitionBy("symbol").orderBy("bar_date").rowsBetween(Window.unboundedPreceding, -1)
+    closes = bars(spark, root).where("close IS NOT NULL").select("symbol", "bar_date", "close", date_ordinal(F.col("bar_date")).cast("double").alias("x"))
+    forecasts = closes.select(
+        "symbol", "close", F.count("*").over(earlier).alias("before"), F.last("close").over(earlier).alias("naive"),
+        (F.regr_intercept("close", "x").over(earlier) + F.regr_slope("close", "x").over(earlier) * F.col("x")).alias("trend"),
+    ).where("before >= 2")
+    rmse = lambda forecast: F.sqrt(F.avg(F.pow(F.col(forecast) - F.col("close"), 2))).alias(f"{forecast}_rmse")
+    return forecasts.groupBy("symbol").agg(F.count("*").alias("n"), rmse("trend"), rmse("naive"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL for the fully determined jobs.
 
@@ -196,3 +212,10 @@ LATEST_BARS_SQL = f"""
 SELECT symbol, CAST(rank AS INTEGER) AS rank, bar_date, close, volume FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) AS rank FROM {_BARS_SQL}) WHERE rank <= 5
 """
+
+TREND_BACKTEST_SQL = f"""
+WITH b AS (SELECT symbol, bar_date, close, CAST(bar_date - DATE '2000-01-01' AS DOUBLE) AS x FROM {_BARS_SQL} WHERE close IS NOT NULL),
+f AS (SELECT b.symbol, b.close, regr_intercept(a.close, a.x) + regr_slope(a.close, a.x) * b.x AS trend, arg_max(a.close, a.x) AS naive
+      FROM b JOIN b a ON a.symbol = b.symbol AND a.x < b.x GROUP BY b.symbol, b.x, b.close HAVING count(*) >= 2)
+SELECT symbol, count(*) AS n, sqrt(avg((trend - close) ** 2)) AS trend_rmse, sqrt(avg((naive - close) ** 2)) AS naive_rmse FROM f GROUP BY symbol
+"""

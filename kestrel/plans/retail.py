@@ -277,6 +277,28 @@ def monthly_volume_model(spark: SparkSession, root: str) -> DataFrame:
     return fit_monthly_volume_model(spark, root).predictions
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the customers of each first month who buy again in each later month, up to the latest one.
+
+    Cancellations are no purchases.  A customer is reduced to the months of their purchases before the shuffle,
+    and everything after that works on one row for each first month.
+    """
+    month = F.year("invoice_ts") * 12 + F.month("invoice_ts") - 1
+    bought = read_table(spark, root, "retail_lines").where("customer_id IS NOT NULL AND NOT startswith(invoice, 'C')")
+    customers = bought.groupBy(F.col("customer_id").cast("long")).agg(F.min(month).alias("first"), F.collect_set(month).alias("months"))
+    active = customers.select("first", F.explode("months").alias("month")).groupBy("first", "month").agg(F.count("*").alias("n"))
+    cohorts = active.groupBy("first").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("active"), F.max("month").alias("last"))
+    # As many rows as the calendar has months, so one task may look through them all.
+    cohorts = cohorts.withColumn("last", F.max("last").over(Window.partitionBy()))
+    rows = cohorts.select("first", "active", F.explode(F.sequence("first", "last")).alias("month"))
+    n_active = F.coalesce(F.try_element_at("active", "month"), F.lit(0))
+    return rows.select(
+        F.make_date(F.expr("int(first div 12)"), F.col("first") % 12 + 1, F.lit(1)).alias("first_month"), (F.col("month") - F.col("first")).alias("months_after"),
+        F.try_element_at("active", "first").alias("n_customers"), n_active.alias("n_active"),
+    ).withColumn("retention", F.col("n_active") / F.col("n_customers"))
+
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL for the fully determined jobs.
 
@@ -354,3 +376,14 @@ FROM (SELECT DISTINCT * FROM retail_lines) GROUP BY ALL
 CUSTOMER_PRODUCT_SPEND_SQL = f"""
 SELECT customer, stock_code AS product, sum(amount) AS total_amount, count(*) AS n_lines FROM {_CLEAN_SQL} GROUP BY ALL
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT CAST(customer_id AS BIGINT) AS customer, CAST(date_trunc('month', invoice_ts) AS DATE) AS month
+           FROM retail_lines WHERE customer_id IS NOT NULL AND invoice NOT LIKE 'C%'),
+f AS (SELECT customer, min(month) AS first_month FROM m GROUP BY customer),
+c AS (SELECT first_month, count(*) AS n_customers FROM f GROUP BY first_month),
+g AS (SELECT *, CAST(unnest(range(date_diff('month', first_month, (SELECT max(month) FROM m)) + 1)) AS INTEGER) AS months_after FROM c),
+a AS (SELECT first_month, date_diff('month', first_month, month) AS months_after, count(*) AS n FROM m JOIN f USING (customer) GROUP BY ALL)
+SELECT first_month, g.months_after, n_customers, coalesce(n, 0) AS n_active, coalesce(n, 0) / n_customers AS retention
+FROM g LEFT JOIN a USING (first_month, months_after)
+"""

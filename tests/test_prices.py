@@ -12,6 +12,7 @@ CASES = [
     (P.date_ordinal_table, P.DATE_ORDINAL_SQL),
     (P.next_day_price, P.NEXT_DAY_PRICE_SQL),
     (P.lag_regression_error, P.LAG_REGRESSION_ERROR_SQL),
+    (P.trend_backtest, P.TREND_BACKTEST_SQL),
     (P.latest_bars, P.LATEST_BARS_SQL),
 ]
 

@@ -15,6 +15,7 @@ CASES = [
     (R.country_total, R.COUNTRY_TOTAL_SQL),
     (R.customer_product_crosstab, R.CUSTOMER_PRODUCT_CROSSTAB_SQL),
     (R.monthly_sales_total, R.MONTHLY_SALES_TOTAL_SQL),
+    (R.customer_retention, R.CUSTOMER_RETENTION_SQL),
 ]
 
 

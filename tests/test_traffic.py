@@ -15,6 +15,7 @@ CASES = [
     (T.traffic_chronological_split, T.TRAFFIC_CHRONOLOGICAL_SPLIT_SQL),
     (T.traffic_sequences, T.TRAFFIC_SEQUENCES_SQL),
     (T.traffic_future_grid, T.TRAFFIC_FUTURE_GRID_SQL),
+    (T.congestion_episodes, T.CONGESTION_EPISODES_SQL),
 ]
 
 
