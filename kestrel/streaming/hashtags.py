@@ -31,7 +31,8 @@ def start_ranking(stream: DataFrame, out: str, checkpoint: str, n: int = 10, *,
     """Keep the ``n`` most used hashtags of every day under ``out``; a repeated post_id counts once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hashtag_counts(batch).write.partitionBy("day").mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        # One task writes all of a day, so a batch adds one file for each of its days, whatever its size.
+        hashtag_counts(batch).repartition("day").write.partitionBy("day").mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
         counts = batch.sparkSession.read.schema(COUNTS).parquet(f"{out}/counts")
         touched = counts.where(F.col("batch_id") == batch_id).select("day").distinct()
         totals = counts.join(broadcast_if_small(touched), "day", "left_semi").groupBy("day", "hashtag").agg(F.sum("n_posts").alias("n_posts"))

@@ -1,6 +1,7 @@
 """Hashtag rankings of a stream, against SQL and over restarts with late posts."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -27,3 +28,14 @@ def test_late_posts_and_restarts(spark, tmp_path):
     assert seen[0] == [(1, 1, "rain", 1), (1, 2, "sun", 1)]
     assert seen[1] == [*seen[0], (2, 1, "été_1", 1)]
     assert seen[2] == [(1, 1, "rain", 2), (1, 2, "sun", 1), (2, 1, "été_1", 1)]
+
+
+def test_a_batch_adds_one_file_for_each_day(spark, tmp_path):
+    # made-up posts for the test: 40 hashtags on each of three days
+    posts = [(n, dt.datetime(2023, 1, 1 + n % 3), f"#tag{n}") for n in range(120)]
+    landing, out, checkpoint = (str(tmp_path / x) for x in ("landing", "out", "checkpoint"))
+    schema = "post_id long, created_at timestamp_ntz, body string"
+    spark.createDataFrame(posts, schema).coalesce(1).write.parquet(landing)
+    H.start_ranking(spark.readStream.schema(schema).parquet(landing), out, checkpoint, available_now=True).awaitTermination()
+    folders = sorted(Path(out, "counts").glob("batch_id=*/day=*"))
+    assert [len(list(f.glob("*.parquet"))) for f in folders] == [1, 1, 1]
