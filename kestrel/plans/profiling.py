@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from kestrel.session import broadcast_if_small, checkpoint_dir
 from kestrel.sources.tables import read_table
 
+# Hashes of repeated rows that every executor may hold; each is one number.
+REPEATED_KEYS = 3_000_000
+# Row hashes that one task counts.
+KEYS_PER_TASK = 1_000_000
+
 # The analytics inputs and their columns, as landed.
 LANDED_TABLES = {
     "weather_daily": ["station", "obs_date", "temp", "max_temp", "wdsp", "mxspd", "gust", "snowfall", "source_file", "loaded_at"],
@@ -27,22 +33,40 @@ LANDED_TABLES = {
 }
 
 
-def shape_of(name: str, df: DataFrame) -> DataFrame:
-    """Rows, distinct rows and columns of one table in one aggregation.
+def _whole_row(name: str, df: DataFrame) -> DataFrame:
+    """Every row as one struct, with a hash that equal rows of a table share."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(F.xxhash64(F.lit(name), *columns).alias("key"), F.struct(*columns).alias("row"))
+
+
+def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """(key): the row hashes that occur more than once.
+
+    They are dealt out by number of rows before they are counted, so the memory of a task does not grow with the tables.
+    """
+    n_rows = reduce(DataFrame.union, [df.select(F.lit(1)) for df in tables.values()]).count()
+    keys = reduce(DataFrame.union, [_whole_row(name, df).select("key") for name, df in tables.items()])
+    return keys.repartition(n_rows // KEYS_PER_TASK + 1, "key").groupBy("key").count().where("count > 1").select("key")
+
 
-    Distinct rows are counted as distinct whole-row structs (a struct is never NULL,
-    so all-NULL rows count too; arrays compare element by element).
+def shape_of(name: str, df: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Rows, distinct rows and columns of one table.
+
+    A row whose hash no other row has is distinct.  Only the others, whose hashes are in ``repeated``, are compared as
+    whole-row structs (a struct is never NULL, so all-NULL rows count too; arrays compare element by element).
     """
-    whole_row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(whole_row).alias("n_distinct_rows")).select(
-        F.lit(name).alias("table_name"), "n_rows", "n_distinct_rows", F.lit(len(df.columns)).alias("n_columns")
+    alike = _whole_row(name, df).join(repeated, "key", "left_semi").agg(F.count("*").alias("n_alike"), F.count_distinct("row").alias("n_different"))
+    return df.agg(F.count("*").alias("n_rows")).crossJoin(alike).select(
+        F.lit(name).alias("table_name"), "n_rows", (F.col("n_rows") - F.col("n_alike") + F.col("n_different")).alias("n_distinct_rows"), F.lit(len(df.columns)).alias("n_columns")
     )
 
 
 def table_shape(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
     """Row, distinct-row and column counts of each landed table."""
-    names = tables or list(LANDED_TABLES)
-    return reduce(DataFrame.unionByName, [shape_of(n, read_table(spark, root, n)) for n in names])
+    checkpoint_dir(spark)
+    found = {n: read_table(spark, root, n) for n in tables or LANDED_TABLES}
+    repeated = broadcast_if_small(repeated_keys(found).checkpoint(), REPEATED_KEYS)
+    return reduce(DataFrame.unionByName, [shape_of(n, df, repeated) for n, df in found.items()])
 
 
 def missing_of(name: str, df: DataFrame) -> DataFrame:

@@ -138,3 +138,13 @@ def test_elbow_laws(spark, sf001):
     n = S.standardize_features(spark, sf001).count()
     assert rows[1] == pytest.approx((n - 1) * 4)
     assert all(0 <= v <= rows[1] + 1e-9 for v in rows.values())
+
+
+def test_distinct_rows_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(PR, "KEYS_PER_TASK", 5)
+    nan = float("nan")
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), (None, None, nan), (None, None, nan), (None, None, None)] + [(str(n), "x", 1.0) for n in range(20)]
+    df = spark.createDataFrame(rows, "p string, q string, v double")
+    repeated = PR.repeated_keys({"t": df})
+    assert repeated.rdd.getNumPartitions() >= 6
+    assert [tuple(r) for r in PR.shape_of("t", df, repeated).collect()] == [("t", 26, 24, 3)]
