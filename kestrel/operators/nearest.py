@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ ITEM_BYTES = 64 << 20
 SCORE_BYTES = 64 << 20
 # Items packed in one row on their way.
 PACK_ROWS = 50_000
+# Items whose scores are bounded together.
+SLICE = 1024
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -30,28 +33,61 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"ids": [part["item"].to_numpy().tobytes()], "vectors": [_matrix(part["vector"]).tobytes()]})
 
 
+def _slices(items: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Items by falling first entry, the place of each in order of ids, and the least and greatest entries of every SLICE of them."""
+    order = np.argsort(-vectors[:, 0], kind="stable") if vectors.shape[1] else np.arange(len(items))
+    starts = np.arange(0, len(items), SLICE)
+    items, vectors = items[order], vectors[order]
+    return items, vectors, np.argsort(items), np.minimum.reduceat(vectors, starts), np.maximum.reduceat(vectors, starts)
+
+
 def _best(shared, k: int) -> Callable:
-    """The k best items of one block for every query, ties by smaller item."""
+    """The k best items of one block for every query, ties by smaller item.
+
+    The bounds of a slice's entries limit its scores, so a slice that can't reach a query's k best so far is passed over.
+    """
+
+    def best_of(queries: np.ndarray, skip: pa.Array, block: tuple) -> tuple[np.ndarray, np.ndarray]:
+        items, vectors, by_id, low, high = block
+        left = skip.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        owner = np.repeat(np.arange(len(queries)), pa.compute.fill_null(pa.compute.list_value_length(skip), 0).to_numpy(zero_copy_only=False))
+        at = by_id[np.minimum(np.searchsorted(items, left, sorter=by_id), len(items) - 1)]
+        at, owner = at[items[at] == left], owner[items[at] == left]
+        order = np.argsort(at, kind="stable")
+        at, owner = at[order], owner[order]
+        most = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+        most += 1e-9 * (1 + np.abs(queries) @ np.maximum(np.abs(low), np.abs(high)).T)  # sums are rounded
+        found, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+        for n, first in enumerate(range(0, len(items), SLICE)):
+            open_ = np.flatnonzero(most[:, n] >= scores[:, -1])
+            if not len(open_):
+                continue
+            new = queries[open_] @ vectors[first : first + SLICE].T
+            here = slice(*np.searchsorted(at, (first, first + SLICE)))
+            place = np.full(len(queries), -1)
+            place[open_] = np.arange(len(open_))
+            row, column = place[owner[here]], at[here] - first
+            new[row[row >= 0], column[row >= 0]] = -np.inf
+            for i, q in enumerate(open_):
+                better = np.flatnonzero((new[i] >= scores[q, -1]) & (new[i] > -np.inf))
+                if len(better) > k:
+                    better = better[new[i, better] >= np.partition(new[i, better], -k)[-k]]
+                if len(better):
+                    both, names = np.append(scores[q], new[i, better]), np.append(found[q], items[first + better])
+                    order = np.lexsort((names, -both))[:k]
+                    scores[q], found[q] = both[order], names[order]
+        return found, scores
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, vectors = shared.value
-        step = max(1, SCORE_BYTES // (8 * len(items)))
+        block = _slices(*shared.value)
+        step = max(1, SCORE_BYTES // (8 * (SLICE + len(block[3]))))
         for batch in batches:
-            out: list[tuple] = []
             for first in range(0, batch.num_rows, step):
                 part = batch.slice(first, step)
-                scores = _matrix(part["vector"]) @ vectors.T
-                for query, skip, row in zip(part["query"].to_pylist(), part["skip"], scores, strict=True):
-                    left = np.array(skip.as_py() or [], np.int64)
-                    at = np.searchsorted(items, left)
-                    at, left = at[at < len(items)], left[at < len(items)]
-                    row[at[items[at] == left]] = -np.inf
-                    least = -np.partition(-row, k - 1)[k - 1] if len(row) > k else -np.inf
-                    found = np.flatnonzero((row >= least) & (row > -np.inf))
-                    found = found[np.argsort(-row[found], kind="stable")[:k]]
-                    out.extend((query, item, score) for item, score in zip(items[found].tolist(), row[found].tolist(), strict=True))
-            queries, found, scores = zip(*out, strict=True) if out else ((), (), ())
-            yield pa.record_batch({"query": pa.array(queries, pa.int64()), "item": pa.array(found, pa.int64()), "score": pa.array(scores, pa.float64())})
+                found, scores = best_of(_matrix(part["vector"]), part["skip"], block)
+                there = scores > -np.inf
+                queries = np.repeat(part["query"].to_numpy(), there.sum(axis=1))
+                yield pa.record_batch({"query": pa.array(queries), "item": pa.array(found[there]), "score": pa.array(scores[there])})
 
     return best
 

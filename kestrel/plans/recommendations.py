@@ -25,6 +25,8 @@ RANK = 8
 # Ratings from nowhere that pull the offset of a movie or user to the mean, so that few ratings say little.
 MOVIE_PRIOR, USER_PRIOR = 5, 10
 LOWEST, HIGHEST = 0.5, 5.0
+# Users whose best movies one task looks for.
+USERS_PER_TASK = 2_000
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +112,9 @@ def recommend(records: DataFrame, k: int = 10, seed: int = SEED) -> FitResult:
     movies = model.movies.select(F.col("movie").cast("long").alias("item"), F.concat(F.array("movie_offset"), "movie_factors").alias("vector")).checkpoint()
     seen = ratings.groupBy("user").agg(F.collect_set(F.col("movie").cast("long")).alias("skip"))
     weighted = F.concat(F.array(F.lit(1.0)), F.transform("user_factors", lambda x: x * held_out["trust"]))
-    users = model.users.join(seen, "user").select(F.col("user").cast("long").alias("query"), weighted.alias("vector"), "skip", "user_offset").checkpoint()
+    users = model.users.join(seen, "user").select(F.col("user").cast("long").alias("query"), weighted.alias("vector"), "skip", "user_offset")
+    # A user's search is long for so short a row, so tasks are dealt by users, not by bytes.
+    users = users.repartition(user_ids.count() // USERS_PER_TASK + 1, "query").checkpoint()
     best = best_matches(users, movies, k).join(users.select("query", "user_offset"), "query")
     predicted = F.greatest(F.lit(LOWEST), F.least(F.lit(HIGHEST), F.lit(model.mean) + F.col("user_offset") + F.col("score")))
     best = best.select(F.col("query").cast("int").alias("user"), "rank", F.col("item").cast("int").alias("movie"), predicted.alias("predicted"))

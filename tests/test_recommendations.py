@@ -3,8 +3,10 @@
 import math
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.operators import nearest
@@ -74,3 +76,19 @@ def test_nearest_by_cosine(spark, monkeypatch, item_bytes):
         assert all(cosine(v, by_id[j]) == c and j != i for c, j in found[i].values())
         if not any(v):
             assert [found[i][k + 1][1] for k in range(5)] == [j for _, j in expected]
+
+
+def test_best_matches_over_many_slices(monkeypatch):
+    monkeypatch.setattr(nearest, "SLICE", 16)
+    rng = np.random.default_rng(7)
+    items, vectors = np.arange(300) * 3, rng.integers(-4, 5, (300, 3)).astype(float)
+    queries = rng.integers(-2, 3, (40, 3)).astype(float)
+    skip = [sorted({*rng.choice(items, 30, replace=False).tolist(), 10_000}) for _ in queries[:-1]] + [None]
+    batch = pa.record_batch({"query": pa.array(range(40)), "vector": pa.array(queries.tolist()), "skip": pa.array(skip, pa.list_(pa.int64()))})
+    found = defaultdict(list)
+    for part in nearest._best(SimpleNamespace(value=(items, vectors)), 5)(iter([batch])):
+        for row in part.to_pylist():
+            found[row["query"]].append((-row["score"], row["item"]))
+    for q, left in enumerate(skip):
+        scores = zip((-(vectors @ queries[q])).tolist(), items.tolist(), strict=True)
+        assert sorted(found[q]) == sorted((s, i) for s, i in scores if i not in (left or []))[:5]
