@@ -55,9 +55,11 @@ def shape_of(name: str, df: DataFrame, repeated: DataFrame) -> DataFrame:
     A row whose hash no other row has is distinct.  Only the others, whose hashes are in ``repeated``, are compared as
     whole-row structs (a struct is never NULL, so all-NULL rows count too; arrays compare element by element).
     """
-    alike = _whole_row(name, df).join(repeated, "key", "left_semi").agg(F.count("*").alias("n_alike"), F.count_distinct("row").alias("n_different"))
-    return df.agg(F.count("*").alias("n_rows")).crossJoin(alike).select(
-        F.lit(name).alias("table_name"), "n_rows", (F.col("n_rows") - F.col("n_alike") + F.col("n_different")).alias("n_distinct_rows"), F.lit(len(df.columns)).alias("n_columns")
+    alike = _whole_row(name, df).join(repeated, "key", "left_semi")
+    every = df.agg(F.count("*").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
+    copies = alike.agg(F.lit(0).cast("long").alias("n_rows"), (F.count_distinct("row") - F.count("*")).alias("n_distinct_rows"))
+    return every.union(copies).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_distinct_rows").alias("n_distinct_rows")).select(
+        F.lit(name).alias("table_name"), "n_rows", "n_distinct_rows", F.lit(len(df.columns)).alias("n_columns")
     )
 
 
