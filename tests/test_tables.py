@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from kestrel.operators.matrix import matmul, matmul_filled
+from kestrel.operators.matrix import matmul, matmul_band_filled, matmul_filled
 from kestrel.plans import matrices as M
 from kestrel.plans import profiling as PR
 from kestrel.plans import ratings as RA
@@ -148,3 +148,28 @@ def test_distinct_rows_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     repeated = PR.repeated_keys({"t": df})
     assert repeated.rdd.getNumPartitions() >= 6
     assert [tuple(r) for r in PR.shape_of("t", df, repeated).collect()] == [("t", 26, 24, 3)]
+
+
+@pytest.mark.parametrize("band", [12])
+def test_filled_product_in_many_tiles(spark, band):
+    # indexes below and above 0, rows that meet no column, a repeated inner index and a product of 0
+    rng = np.random.default_rng(3)
+    a = {(int(i), int(k)): float(v) for i, k, v in zip(rng.integers(-30, 30, 60), rng.integers(0, 15, 60), rng.integers(-3, 4, 60), strict=True)}
+    b = {(int(k), int(j)): float(v) for k, j, v in zip(rng.integers(5, 20, 60), rng.integers(-30, 30, 60), rng.integers(-3, 4, 60), strict=True)}
+    want = {(i, j): 0.0 for i, _ in a for _, j in b if band is None or i // band == j // band}
+    for (i, k), v in a.items():
+        for (m, j), w in b.items():
+            if k == m:
+                want[i, j] = want.get((i, j), 0.0) + v * w
+    left, right = (spark.createDataFrame([(*at, v) for at, v in m.items()], "i long, j long, v double") for m in (a, b))
+    got = matmul_band_filled(left, right, band, tile=5).collect()
+    assert len(got) == len(want) and {(r.i, r.j): r.v for r in got} == want
+
+
+def test_filled_product_shuffles_entries_only(spark):
+    """Cells come out of the last step as they are: nothing is exchanged or sorted above the tiles' products."""
+    m = spark.range(50).selectExpr("id AS i", "id % 7 AS j", "1.0D AS v")
+    for product in (matmul_band_filled(m, m, 10),):
+        plan = product._jdf.queryExecution().sparkPlan().toString()
+        above = plan[: plan.index("FlatMapGroupsInArrow")]
+        assert not any(step in above for step in ("Aggregate", "Join", "Exchange", "Sort"))
