@@ -150,7 +150,7 @@ def test_distinct_rows_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert [tuple(r) for r in PR.shape_of("t", df, repeated).collect()] == [("t", 26, 24, 3)]
 
 
-@pytest.mark.parametrize("band", [12])
+@pytest.mark.parametrize("band", [None, 12])
 def test_filled_product_in_many_tiles(spark, band):
     # indexes below and above 0, rows that meet no column, a repeated inner index and a product of 0
     rng = np.random.default_rng(3)
@@ -162,14 +162,14 @@ def test_filled_product_in_many_tiles(spark, band):
             if k == m:
                 want[i, j] = want.get((i, j), 0.0) + v * w
     left, right = (spark.createDataFrame([(*at, v) for at, v in m.items()], "i long, j long, v double") for m in (a, b))
-    got = matmul_band_filled(left, right, band, tile=5).collect()
+    got = (matmul_filled(left, right, tile=5) if band is None else matmul_band_filled(left, right, band, tile=5)).collect()
     assert len(got) == len(want) and {(r.i, r.j): r.v for r in got} == want
 
 
 def test_filled_product_shuffles_entries_only(spark):
     """Cells come out of the last step as they are: nothing is exchanged or sorted above the tiles' products."""
     m = spark.range(50).selectExpr("id AS i", "id % 7 AS j", "1.0D AS v")
-    for product in (matmul_band_filled(m, m, 10),):
+    for product in (matmul_filled(m, m), matmul_band_filled(m, m, 10)):
         plan = product._jdf.queryExecution().sparkPlan().toString()
         above = plan[: plan.index("FlatMapGroupsInArrow")]
         assert not any(step in above for step in ("Aggregate", "Join", "Exchange", "Sort"))
