@@ -33,6 +33,8 @@ COUNTERS = 1 << 19
 PIECES = 64
 # Longs in the short signature of a set.
 SIGNATURE = 8
+# Latest n-grams of a set by which a pair that has met before is known.
+BEFORE = 8
 # Width of the table that tells which texts a verification needs.
 MARKS = 1 << 24
 # Likeness from which two texts are linked, as a fraction in whole numbers: 100 * shared >= 75 * all.
@@ -243,15 +245,14 @@ def _differing() -> Column:
 
 
 def _still_possible() -> Column:
-    """Whether x and y, which meet on a token, can share enough n-grams for a link.
+    """Whether x and y can share enough n-grams for a link, if the token they meet on is the first that both have.
 
-    Each row knows its rank among the n-grams of the set's start that another group has too.  Both sets have
-    those before the token in their starts.  Of those after it, the set whose start ends first can share only such
-    met ones, and the n-grams beyond its start.
+    Each row knows its rank among the n-grams of the set's start that another group has too.  Of those after the
+    token, the set whose start ends first can share only such met ones, and the n-grams beyond its start.
     """
     starts = lambda s: F.expr(f"{s}.n - ({SHARE} * {s}.n + {WHOLE - 1}) DIV {WHOLE} + 1")
     after = lambda s, other: F.when(F.col(f"{s}.last") <= F.col(f"{other}.last"), F.expr(f"{s}.met - {s}.rank + {s}.n") - starts(s)).otherwise(F.expr(f"{s}.n - {s}.pos - 1"))
-    return F.least("x.rank", "y.rank") + F.least(after("x", "y"), after("y", "x")) >= _needed()
+    return 1 + F.least(after("x", "y"), after("y", "x")) >= _needed()
 
 
 def _needed() -> Column:
@@ -259,14 +260,53 @@ def _needed() -> Column:
     return F.expr(f"({SHARE} * (x.n + y.n) + {SHARE + WHOLE - 1}) DIV {SHARE + WHOLE}")
 
 
+def _shared_tokens(met: DataFrame) -> DataFrame:
+    """(token, main, one, holders, pos) of the n-grams that several groups have.
+
+    ``main`` is the largest group on a token, ``one`` a class of it, ``holders`` names the classes that have the
+    token, and ``pos`` puts tokens of the same holders in the common order.
+    """
+    sizes = met.groupBy("token", "root").agg(
+        F.count("*").alias("k"), F.min_by("set_id", F.xxhash64("token", "set_id")).alias("one"), F.bit_xor(F.xxhash64("set_id")).alias("holders"),
+        F.min("pos").alias("pos"),
+    )
+    return sizes.groupBy("token").agg(
+        F.max_by(F.struct(F.col("root").alias("main"), "one"), F.struct("k", "root")).alias("largest"), F.count("*").alias("groups"),
+        F.struct(F.sum("k"), F.bit_xor("holders")).alias("holders"), F.min("pos").alias("pos"),
+    ).where("groups > 1").select("token", "largest.*", "holders", "pos")
+
+
+def meetings(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes of different groups that may be linked, by the starts of their sets and their signatures.
+
+    ``met`` has (token, set_id, n, pos, root), root being the group.  Similar texts share many n-grams.  A pair
+    meets on the first of them, in the common order, and seldom on another.
+    """
+    # N-grams of one passage often stand in the same texts, which need to meet on the first only.
+    first = F.row_number().over(Window.partitionBy("holders").orderBy("pos")) == 1
+    met = met.join(_shared_tokens(met).select("token", "main", first.alias("first")), "token")
+    met = met.join(sets.select("set_id", "last", "signature"), "set_id")
+    own = Window.partitionBy("set_id")
+    inner = own.orderBy("pos")
+    met = met.withColumn("rank", F.row_number().over(inner)).withColumn("met", F.count("*").over(own))
+    # Two sets with one of these in common have met before.
+    met = met.withColumn("before", F.collect_list("token").over(inner.rowsBetween(-BEFORE, -1))).where("first")
+    met = met.select("token", "main", F.struct("set_id", "n", "pos", "root", "signature", "last", "rank", "met", "before").alias("x"))
+    # The largest group on a token stands apart: of any two groups, at least one is another.
+    pairs = met.where("x.root != main").join(met.select("token", F.col("x").alias("y")), "token")
+    pairs = pairs.where("x.root != y.root AND (y.root = main OR x.set_id < y.set_id)")
+    length = F.expr(f"{WHOLE} * least(x.n, y.n) >= {SHARE} * greatest(x.n, y.n)")
+    # Two sets with enough n-grams in common differ in at most so many.
+    suffix = _differing() <= F.expr("x.n + y.n") - 2 * _needed()
+    pairs = pairs.where(length).where(_still_possible()).where(suffix).where("NOT arrays_overlap(x.before, y.before)")
+    return pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+
+
 def linked_classes(docs: DataFrame, classes: DataFrame, size: int, counts: Broadcast) -> DataFrame:
     """(id, root): the component of every class of texts that is linked with another class."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = prefix_rows(docs, size, counts).repartition(parts, "token").sortWithinPartitions("token", "n", "set_id")
     rows = rows.mapInArrow(_neighbours, "token long, set_id long, n int, pos int, prev long").checkpoint()
-    length = F.expr(f"{WHOLE} * least(x.n, y.n) >= {SHARE} * greatest(x.n, y.n)")
-    # Two sets with enough n-grams in common differ in at most so many.
-    suffix = _differing() <= F.expr("x.n + y.n") - 2 * _needed()
     sets = classes.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("parity").alias("parity"), F.first("last").alias("last"))
 
     def near(pairs: DataFrame) -> DataFrame:
@@ -281,31 +321,12 @@ def linked_classes(docs: DataFrame, classes: DataFrame, size: int, counts: Broad
     for one_each in (True, False):
         groups = components(links)
         met = rows.drop("prev").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        # The largest group on a token stands apart: of any two groups, at least one is another.
-        sizes = met.groupBy("token", "root").agg(
-            F.count("*").alias("k"), F.min_by("set_id", F.xxhash64("token", "set_id")).alias("one"), F.bit_xor(F.xxhash64("set_id")).alias("holders"),
-        )
-        main = sizes.groupBy("token").agg(
-            F.max_by(F.struct("root", "one"), F.struct("k", "root")).alias("main"), F.count("*").alias("groups"),
-            F.struct(F.sum("k"), F.bit_xor("holders")).alias("holders"),
-        ).where("groups > 1").select("token", "main.*", "holders")
-        met = met.join(main.select("token", F.col("root").alias("main"), *(["one"] if one_each else [])), "token")
         if one_each:  # each class meets one of the largest group, another for each of its tokens
-            met = met.checkpoint()
+            met = met.join(_shared_tokens(met).select("token", "main", "one"), "token").checkpoint()
             rows = met.select("token", "set_id", "n", "pos")  # what one group alone has now, no two groups will have later
             pairs = near(met.where("root != main").select(F.col("set_id").alias("a"), F.col("one").alias("b")))
         else:
-            own = Window.partitionBy("set_id")
-            met = met.join(sets.select("set_id", "last"), "set_id")
-            met = met.withColumn("rank", F.row_number().over(own.orderBy("pos"))).withColumn("met", F.count("*").over(own))
-            # N-grams of one passage often stand in the same texts; pairs that meet on all of them need to meet on one only.
-            met = met.join(main.groupBy("holders").agg(F.min("token").alias("token")).select("token"), "token")
-            # Signatures are wide, so they are added last, to the few rows that are left.
-            met = met.join(sets.select("set_id", "signature"), "set_id")
-            met = met.select("token", "main", F.struct("set_id", "n", "pos", "root", "signature", "last", "rank", "met").alias("x"))
-            pairs = met.where("x.root != main").drop("main").join(met.select("token", F.col("x").alias("y")), "token")
-            pairs = pairs.where("x.root != y.root").where(length).where(_still_possible()).where(suffix)
-            pairs = near(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
+            pairs = near(meetings(met, sets))
         links = links.union(verified(docs, classes, pairs, size))
     return components(links)
 

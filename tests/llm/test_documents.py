@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kestrel.llm import decontamination, fingerprints, language_id, line_dedup, ngram_join, packing, passages, secrets
@@ -63,6 +64,27 @@ def test_ngram_join(docs, rows):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(group.values()))
 
 
+def test_similar_texts_meet_once(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(400)]
+    texts = []
+    for i in range(30):  # likenesses from about 0.65 to 0.8
+        copy = list(base)
+        for k in rng.sample(range(400), 6):
+            copy[k] = f"changed{i}x{k}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = spark.sparkContext.broadcast(ngram_join.shingle_counts(docs, 5))
+    classes = ngram_join.shingle_classes(docs, 5, counts).withColumnRenamed("n_shingles", "n").cache()
+    met = ngram_join.prefix_rows(docs, 5, counts).withColumn("root", F.col("set_id"))
+    names = {r.set_id: r.doc_id for r in classes.collect()}
+    pairs = [tuple(sorted((names[r.a], names[r.b]))) for r in ngram_join.meetings(met, classes).collect()]
+    sets = [_shingles(t) for t in texts]
+    linked = {(a, b) for b in range(30) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert 20 < len(linked) < 415 and linked <= set(pairs)
+    assert len(pairs) <= 1.1 * len(set(pairs))
+
+
 def test_components_of_a_chain(spark, monkeypatch):
     monkeypatch.setattr("kestrel.llm.components.TASK_LINKS", 40)  # several tasks, so that stars are contracted in rounds
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 300), (5, 5)], "a long, b long").repartition(4)
